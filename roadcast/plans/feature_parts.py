@@ -18,6 +18,7 @@ from roadcast.operators.segment_windows import (INCIDENTS, READINGS, per_station
 from roadcast.operators.windows import assign_windows, in_run, sliding_windows, window_end, with_event_ts
 from roadcast.plans.features import (ARCHIVE_END, ARCHIVE_START, match_feeds, tagged_feeds,
                                      window_table)
+from roadcast.plans.network import SEGMENT_POINTS_CTE
 from roadcast.plans.tables import Tables
 from roadcast.sources.archive import scan_archive
 from roadcast.sources.network import load_network
@@ -207,3 +208,73 @@ def scan_archive_job(spark: SparkSession, tables_dir: str, start: int = 17414208
                      end: int = 1741507200, buffer: int = 900) -> DataFrame:
     """Detector archive rows that arrived in the run's range widened by ``buffer``."""
     return scan_archive(Tables(spark, tables_dir).readings, start, end, buffer)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names; lists are 1-based).
+
+_LOCAL_EPOCH = ("epoch(timezone('America/Los_Angeles', "
+                "try_strptime(time, '%m/%d/%Y %H:%M:%S')))::BIGINT")
+
+ARCHIVE_SCAN_SQL = """
+SELECT * FROM detector_readings
+WHERE publish_time >= (1741420800 - 900)::BIGINT * 1000000 AND publish_time < 1741507200::BIGINT * 1000000
+"""
+
+READINGS_BY_SEGMENT_SQL = SEGMENT_POINTS_CTE + f"""
+SELECT st.segment_id, r.station_id, r.time, {_LOCAL_EPOCH} AS event_time, r.average_speed,
+       st.weight, r.publish_time
+FROM detector_readings r JOIN st ON st.station_id = r.station_id
+"""
+
+WEATHER_BY_SEGMENT_SQL = SEGMENT_POINTS_CTE + """
+SELECT seg.segment_id, w.message_id, w.name, w.dt, w.dt AS event_time, w.publish_time
+FROM weather_observations w JOIN seg ON seg.city = w.name
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+WITH r AS (SELECT station_id, time, {_LOCAL_EPOCH} AS event_time FROM detector_readings)
+SELECT station_id, time, event_time, event_time // 300 * 300 + k * 300 AS window_end
+FROM r, range(1, 4) t(k) WHERE event_time IS NOT NULL
+"""
+
+# Matched readings of the default run, one row per window end in the run.
+_RUN_READINGS = SEGMENT_POINTS_CTE + f""",
+r AS (SELECT station_id, time, average_speed, publish_time, {_LOCAL_EPOCH} AS t
+      FROM detector_readings
+      WHERE publish_time >= (1741334400 - 900)::BIGINT * 1000000
+        AND publish_time < 1741676400::BIGINT * 1000000),
+rw AS (SELECT st.segment_id, r.*, r.t // 300 * 300 + k * 300 AS e
+       FROM r JOIN st ON st.station_id = r.station_id, range(1, 4) w(k)
+       WHERE r.t IS NOT NULL),
+latest AS (SELECT * FROM (
+             SELECT rw.*, row_number() OVER (
+               PARTITION BY segment_id, e, station_id
+               ORDER BY t DESC, publish_time DESC, average_speed DESC NULLS LAST) AS rn
+             FROM rw WHERE e >= 1741334400 AND e < 1741676400) WHERE rn = 1)"""
+
+LATEST_READINGS_SQL = _RUN_READINGS + """
+SELECT segment_id, e AS timestamp, station_id, time, average_speed, publish_time FROM latest
+"""
+
+SEGMENT_SPEED_WINDOWS_SQL = _RUN_READINGS + """,
+win AS (SELECT DISTINCT segment_id, e FROM latest)
+SELECT w.segment_id, w.e AS timestamp,
+       seg.length / sum(st.weight / coalesce(nullif(l.average_speed, 0), 60.0)) AS speed
+FROM win w JOIN st ON st.segment_id = w.segment_id JOIN seg ON seg.segment_id = w.segment_id
+LEFT JOIN latest l ON l.segment_id = w.segment_id AND l.e = w.e AND l.station_id = st.station_id
+GROUP BY w.segment_id, w.e, seg.length
+"""
+
+LATEST_WEATHER_SQL = SEGMENT_POINTS_CTE + """,
+w AS (SELECT seg.segment_id, o.dt, o.publish_time, o.weather[1].main AS condition,
+             o.visibility, o.dt // 300 * 300 + k * 300 AS e
+      FROM weather_observations o JOIN seg ON seg.city = o.name, range(1, 4) t(k)
+      WHERE o.publish_time >= (1741334400 - 900)::BIGINT * 1000000
+        AND o.publish_time < 1741676400::BIGINT * 1000000 AND o.dt IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (
+             PARTITION BY segment_id, e
+             ORDER BY dt DESC, publish_time DESC, condition DESC NULLS LAST,
+                      visibility DESC NULLS LAST) AS rn
+           FROM w WHERE e >= 1741334400 AND e < 1741676400)
+SELECT segment_id, e AS timestamp, dt, condition, visibility FROM ranked WHERE rn = 1
+"""

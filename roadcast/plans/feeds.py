@@ -84,3 +84,51 @@ def row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of rows held by each archive and landed table."""
     t = Tables(spark, tables_dir)
     return row_counts({name: t[name] for name in ARCHIVE_TABLES if name in TABLES})
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+READING_TIMES_SQL = """
+SELECT station_id, time,
+       epoch(timezone('America/Los_Angeles', try_strptime(time, '%m/%d/%Y %H:%M:%S')))::BIGINT
+         AS event_time
+FROM detector_readings
+"""
+
+WEATHER_TIMES_SQL = """
+SELECT message_id, dt, make_timestamp(dt * 1000000) AS event_time FROM weather_observations
+"""
+
+PUBLISH_SECONDS_SQL = """
+SELECT message_id, publish_time, (publish_time // 1000000)::BIGINT AS publish_seconds
+FROM incident_snapshots
+"""
+
+SEVERITY_WEIGHTS_SQL = """
+SELECT message_id, severity,
+       CASE severity WHEN 'Minor' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'Major' THEN 3
+                     WHEN 'Severe' THEN 4 WHEN 'Unknown' THEN 1 END::BIGINT AS weight,
+       coalesce(severity IN ('Minor', 'Moderate', 'Major', 'Severe', 'Unknown'), false) AS valid
+FROM incident_snapshots
+"""
+
+CONDITION_VECTORS_SQL = """
+WITH c AS (SELECT message_id, weather[1].main AS condition FROM weather_observations),
+vocab AS (SELECT ['Thunderstorm', 'Drizzle', 'Rain', 'Snow', 'Mist', 'Smoke', 'Haze', 'Dust',
+                  'Fog', 'Sand', 'Ash', 'Squall', 'Tornado', 'Clear', 'Clouds'] AS v)
+SELECT message_id, condition,
+       CASE WHEN list_contains(v, condition)
+            THEN list_transform(v, lambda x: CASE WHEN x = condition THEN 1.0 ELSE 0.0 END::DOUBLE)
+       END AS vector
+FROM c, vocab
+"""
+
+ARCHIVE_ROW_COUNTS_SQL = """
+SELECT 'detector_readings' AS table_name, count(*)::BIGINT AS rows FROM detector_readings
+UNION ALL SELECT 'detector_files', count(*) FROM detector_files
+UNION ALL SELECT 'incident_snapshots', count(*) FROM incident_snapshots
+UNION ALL SELECT 'incident_pages', count(*) FROM incident_pages
+UNION ALL SELECT 'weather_observations', count(*) FROM weather_observations
+UNION ALL SELECT 'weather_responses', count(*) FROM weather_responses
+UNION ALL SELECT 'feature_archive', count(*) FROM feature_archive
+UNION ALL SELECT 'road_network', count(*) FROM road_network
+"""

@@ -159,3 +159,9 @@ def ingest_weather_responses_job(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.schema(WEATHER_ARCHIVE).parquet(archive).select(
         "name", "dt", "id", "visibility", "weather", "main", "rain", "publish_time",
         "message_id")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+DAILY_FILES_SQL = """
+SELECT file_name, landed_at FROM detector_files WHERE contains(file_name, '2025_03_11')
+"""

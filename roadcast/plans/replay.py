@@ -79,3 +79,27 @@ def replay_slices_job(spark: SparkSession, tables_dir: str,
     return replay_slices(spark, {"incidents": t.incidents, "weather": t.weather}, clock, every,
                          fetch_interval_minutes * 60)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+REPLAY_PHASES_SQL = """
+SELECT message_id, publish_time,
+       CASE WHEN publish_time / 1e6 < 1741334400 THEN 'before'
+            WHEN publish_time / 1e6 >= 1741420800 THEN 'after' ELSE 'active' END AS phase
+FROM incident_snapshots
+"""
+
+REPLAY_REAL_TIMES_SQL = """
+SELECT message_id, publish_time / 1e6 AS sim_time,
+       1767225600 + (publish_time / 1e6 - 1741334400) / 2 AS real_time
+FROM weather_observations
+"""
+
+REPLAY_SLICES_SQL = """
+WITH ticks AS (SELECT 1767225600 + 300 * k AS tick, 1741334400 + 300 * k * 2 AS sim_time
+               FROM range(0, 100000) r(k) WHERE 1741334400 + 600 * k < 1741420800),
+src AS (SELECT 'incidents' AS source, message_id, publish_time FROM incident_snapshots
+        UNION ALL SELECT 'weather', message_id, publish_time FROM weather_observations)
+SELECT tick, sim_time, source, message_id, publish_time
+FROM ticks JOIN src ON publish_time / 1e6 > sim_time - 600 AND publish_time / 1e6 < sim_time
+"""
