@@ -39,6 +39,18 @@ def weather_to_segments(weather: DataFrame, net: Network) -> DataFrame:
     return _with_event_time(out, F.col("dt"))
 
 
+def listed_readings(readings: DataFrame, net: Network, zone: str = PACIFIC) -> DataFrame:
+    """Readings of stations the network lists (each once), with event time."""
+    out = readings.join(net.listed_station_ids(), "station_id", "left_semi")
+    return _with_event_time(out, reading_epoch("time", zone))
+
+
+def network_weather(weather: DataFrame, net: Network) -> DataFrame:
+    """Observations whose name is a network city (each once), with event time."""
+    out = weather.join(net.place_names(), "name", "left_semi")
+    return _with_event_time(out, F.col("dt"))
+
+
 def incident_point(incidents: DataFrame) -> DataFrame:
     """Add ``inc_lat`` / ``inc_lon`` from ``geography_point.coordinates`` ([lon, lat])."""
     coords = F.col("geography_point.coordinates")

@@ -1,19 +1,25 @@
-"""Per-segment, per-window aggregates of the three matched feeds.
-
-The three feeds are brought to one narrow shape (segment, window, feed,
-station and one struct per feed), unioned, and aggregated twice:
-
-1. by ``(segment, window, feed, station)``: the latest reading of each
-   station, the latest valid weather observation and the top-scoring valid
-   incident, with row counts;
-2. by ``(segment, window)``: counts per feed, the summed travel time
-   ``weight / speed`` over observed stations, their summed weight, and the
-   weather and incident winners.
-
-Both are ordinary aggregates with partial (map-side) aggregation, so a hot
-station or segment is combined before the shuffle, and both run unchanged on
-streaming DataFrames (the window is the watermarked event-time key).  Only
-windows holding at least one matched row exist: nothing is densified.
+"""Per-segment, per-window aggregates of the three feeds.
+
+The feeds are brought to one narrow shape -- feed, source key, window and one
+struct per feed -- unioned, and aggregated twice:
+
+1. by ``(feed, source key, window)``, where the key is the station of a
+   reading, the place name of a weather observation and the matched segment
+   of an incident: the latest reading of each station, the latest valid
+   observation of each place, the top-scoring valid incident of each
+   segment, with row counts;
+2. after a broadcast join that fans each source key out to the segments it
+   serves (a station to its segments with their weights, a place to every
+   segment of that city), by ``(segment, window)``: counts per feed, the
+   summed travel time ``weight / speed`` over observed stations, their
+   summed weight, and the weather and incident winners.
+
+Aggregating before fanning out keeps the shuffled rows proportional to the
+feeds, not to feeds times segments per city or station.  Both aggregates
+combine map-side first, so a hot station or city is reduced before the
+shuffle, and both run unchanged on streaming DataFrames (the window is the
+watermarked event-time key).  Only windows holding at least one matched row
+exist: nothing is densified.
 
 "Latest" and "top" are ``max`` over structs whose field order is the
 tie-break order; nulls sort lowest.
@@ -36,8 +42,11 @@ READING_T = ("struct<event_time:bigint,publish_time:bigint,average_speed:double,
 WEATHER_T = "struct<dt:bigint,publish_time:bigint,condition:string,visibility:bigint>"
 INCIDENT_T = "struct<score:double,event_type:string>"
 
-TAGGED = ["segment_id", "window", "feed", "station_id", "weight", "reading", "weather",
+TAGGED = ["feed", "station_id", "name", "segment_id", "window", "reading", "weather",
           "incident"]
+# Columns of the per-station table, after the fan-out to segments.
+STATIONS = ["segment_id", "window", "feed", "station_id", "weight", "n", "reading", "weather",
+            "incident"]
 
 
 def _null(ddl: str) -> Column:
@@ -68,11 +77,20 @@ def incident_reject_reason(severity: Column, event_type: Column) -> Column:
                   F.lit("event_type")))
 
 
-def tag_readings(matched: DataFrame, size: int, period: int) -> DataFrame:
-    """Matched readings, one row per window, in the tagged shape."""
-    w = assign_windows(with_event_ts(matched), size, period)
+def _keys(station_id: Column | None = None, name: Column | None = None,
+          segment_id: Column | None = None) -> list[Column]:
+    return [(station_id if station_id is not None else F.lit(None)).cast("bigint")
+            .alias("station_id"),
+            (name if name is not None else F.lit(None)).cast("string").alias("name"),
+            (segment_id if segment_id is not None else F.lit(None)).cast("bigint")
+            .alias("segment_id")]
+
+
+def tag_readings(readings: DataFrame, size: int, period: int) -> DataFrame:
+    """Readings of listed stations, one row per window, keyed by station."""
+    w = assign_windows(with_event_ts(readings), size, period)
     return w.select(
-        "segment_id", "window", F.lit(READINGS).alias("feed"), "station_id", "weight",
+        F.lit(READINGS).alias("feed"), *_keys(station_id=F.col("station_id")), "window",
         F.struct(F.col("event_time").cast("bigint").alias("event_time"),
                  F.col("publish_time").cast("bigint").alias("publish_time"),
                  F.col("average_speed").cast("double").alias("average_speed"),
@@ -80,18 +98,20 @@ def tag_readings(matched: DataFrame, size: int, period: int) -> DataFrame:
         _null(WEATHER_T).alias("weather"), _null(INCIDENT_T).alias("incident"))
 
 
-def tag_weather(matched: DataFrame, size: int, period: int) -> DataFrame:
-    """Matched observations, one row per window; invalid conditions carry no value."""
+def tag_weather(weather: DataFrame, size: int, period: int) -> DataFrame:
+    """Observations of network places, one row per window, keyed by place name.
+
+    Observations without a listed condition are counted but carry no value.
+    """
     cond = weather_condition()
-    w = assign_windows(with_event_ts(matched), size, period)
+    w = assign_windows(with_event_ts(weather), size, period)
     value = F.struct(F.col("dt").cast("bigint").alias("dt"),
                      F.col("publish_time").cast("bigint").alias("publish_time"),
                      cond.alias("condition"),
                      F.col("visibility").cast("bigint").alias("visibility"))
     return w.select(
-        "segment_id", "window", F.lit(WEATHER).alias("feed"),
-        F.lit(None).cast("bigint").alias("station_id"),
-        F.lit(None).cast("double").alias("weight"), _null(READING_T).alias("reading"),
+        F.lit(WEATHER).alias("feed"), *_keys(name=F.col("name")), "window",
+        _null(READING_T).alias("reading"),
         F.when(weather_is_valid(cond), value).alias("weather"),
         _null(INCIDENT_T).alias("incident"))
 
@@ -106,15 +126,17 @@ def scored_incidents(matched: DataFrame, size: int, period: int) -> DataFrame:
 
 
 def tag_incidents(matched: DataFrame, size: int, period: int) -> DataFrame:
-    """Matched incidents in the tagged shape; unscorable ones carry no value."""
+    """Segment-matched incidents, one row per window, keyed by segment.
+
+    Incidents that cannot score are counted but carry no value.
+    """
     s = scored_incidents(matched, size, period)
     ok = incident_reject_reason(F.col("severity"), F.col("event_type")).isNull()
     value = F.struct(F.col("score").alias("score"), F.col("event_type").alias("event_type"))
     return s.select(
-        "segment_id", "window", F.lit(INCIDENTS).alias("feed"),
-        F.lit(None).cast("bigint").alias("station_id"),
-        F.lit(None).cast("double").alias("weight"), _null(READING_T).alias("reading"),
-        _null(WEATHER_T).alias("weather"), F.when(ok, value).alias("incident"))
+        F.lit(INCIDENTS).alias("feed"), *_keys(segment_id=F.col("segment_id")), "window",
+        _null(READING_T).alias("reading"), _null(WEATHER_T).alias("weather"),
+        F.when(ok, value).alias("incident"))
 
 
 def union_feeds(parts: list[DataFrame]) -> DataFrame:
@@ -124,16 +146,36 @@ def union_feeds(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def per_station(tagged: DataFrame) -> DataFrame:
-    """First aggregate: one row per segment, window, feed and station."""
-    return tagged.groupBy("segment_id", "window", "feed", "station_id").agg(
+def per_source(tagged: DataFrame) -> DataFrame:
+    """First aggregate: one row per feed, source key and window."""
+    return tagged.groupBy("feed", "station_id", "name", "segment_id", "window").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("reading").alias("reading"),
-        F.max("weight").alias("weight"),
         F.max("weather").alias("weather"),
         F.max("incident").alias("incident"))
 
 
+def source_key(feed: Column, station_id: Column, name: Column, segment_id: Column) -> Column:
+    """Join key of a source: station id, place name or segment id, as text."""
+    return (F.when(feed == READINGS, station_id.cast("string"))
+            .when(feed == WEATHER, name)
+            .otherwise(segment_id.cast("string")))
+
+
+def fan_out(sources: DataFrame, fan: DataFrame) -> DataFrame:
+    """Each source aggregate once per segment it serves (``fan``: feed, key, target, weight)."""
+    keyed = sources.withColumn("key", source_key(F.col("feed"), F.col("station_id"),
+                                                 F.col("name"), F.col("segment_id")))
+    joined = keyed.drop("segment_id").join(fan, ["feed", "key"])
+    return joined.select(F.col("target").alias("segment_id"), "window", "feed", "station_id",
+                         "weight", "n", "reading", "weather", "incident")
+
+
+def per_station(tagged: DataFrame, fan: DataFrame) -> DataFrame:
+    """Per (segment, window, feed, station) aggregates: pre-aggregate, then fan out."""
+    return fan_out(per_source(tagged), fan)
+
+
 def usable_speed(speed: Column, default: float = DEFAULT_SPEED_MPH) -> Column:
     """A station's speed, or the default when it is null or zero."""
     return F.when(speed.isNull() | (speed == 0), F.lit(float(default))).otherwise(speed)

@@ -16,8 +16,8 @@ from roadcast.operators.segment_windows import (INCIDENTS, READINGS, per_station
                                                 scored_incidents, usable_speed,
                                                 weather_condition)
 from roadcast.operators.windows import assign_windows, in_run, sliding_windows, window_end, with_event_ts
-from roadcast.plans.features import (ARCHIVE_END, ARCHIVE_START, match_feeds, tagged_feeds,
-                                     window_table)
+from roadcast.plans.features import (ARCHIVE_END, ARCHIVE_START, feature_sources, match_feeds,
+                                     tagged_feeds, window_table)
 from roadcast.plans.network import SEGMENT_POINTS_CTE
 from roadcast.plans.tables import Tables
 from roadcast.sources.archive import scan_archive
@@ -30,10 +30,11 @@ def _run(start: int, end: int, version: int, size: int, period: int) -> Run:
 
 def _windows(t: Tables, run: Run, feeds: str = "riw"):
     net = load_network(t.network, run.version)
-    m = match_feeds(net, t.readings if "r" in feeds else None,
-                    t.incidents if "i" in feeds else None,
-                    t.weather if "w" in feeds else None, run)
-    stations = per_station(tagged_feeds(m, run.size, run.period, run.start, run.end))
+    m = feature_sources(net, t.readings if "r" in feeds else None,
+                        t.incidents if "i" in feeds else None,
+                        t.weather if "w" in feeds else None, run)
+    stations = per_station(tagged_feeds(m, run.size, run.period, run.start, run.end),
+                           net.fan_dim())
     return net, stations, window_table(stations, net, run.size, run.period)
 
 
@@ -130,16 +131,19 @@ def latest_weather_job(spark: SparkSession, tables_dir: str, start: int = ARCHIV
     run = _run(start, end, version, size, period)
     t = Tables(spark, tables_dir)
     net = load_network(t.network, version)
-    m = match_feeds(net, weather=t.weather, run=run)
+    m = feature_sources(net, weather=t.weather, run=run)
     w = assign_windows(with_event_ts(m.weather), size, period)
     e = window_end(size, period)
     latest = F.max(F.struct(F.col("dt"), F.col("publish_time"),
                             weather_condition().alias("condition"),
                             F.col("visibility"))).alias("w")
-    agg = (w.where(in_run(e, start, end)).groupBy("segment_id", "window").agg(latest))
-    return agg.select("segment_id", window_end(size, period).alias("timestamp"),
-                      F.col("w.dt").alias("dt"), F.col("w.condition").alias("condition"),
-                      F.col("w.visibility").alias("visibility"))
+    # Latest per place and window first, then once per segment of that place.
+    per_place = w.where(in_run(e, start, end)).groupBy("name", "window").agg(latest)
+    cities = net.dimension(net.segments.select("segment_id", F.col("city").alias("name")),
+                           net.n_segments)
+    return per_place.join(cities, "name").select(
+        "segment_id", window_end(size, period).alias("timestamp"), F.col("w.dt").alias("dt"),
+        F.col("w.condition").alias("condition"), F.col("w.visibility").alias("visibility"))
 
 
 def incident_score_job(spark: SparkSession, tables_dir: str, start: int = ARCHIVE_START,

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 
 from roadcast.config import DEFAULT_SPEED_MPH, INCIDENT_RADIUS_MILES, PACIFIC, Run
 from roadcast.operators.features import feature_rows
-from roadcast.operators.matching import (incidents_to_segments, readings_to_segments,
+from roadcast.operators.matching import (incidents_to_segments, listed_readings,
+                                         network_weather, readings_to_segments,
                                          weather_to_segments)
 from roadcast.operators.segment_windows import (incident_reject_reason, per_station, per_window,
                                                 segment_speed, tag_incidents, tag_readings,
                                                 tag_weather, union_feeds, weather_condition,
                                                 weather_is_valid)
 from roadcast.operators.windows import in_run, window_end
-from roadcast.sources.archive import scan_archive
+from roadcast.sources.archive import scan_archive, spread
 from roadcast.sources.network import Network, load_network
 
 READING_COLS = ["time", "station_id", "average_speed", "publish_time"]
@@ -40,7 +41,13 @@ INCIDENT_COLS = ["message_id", "id", "created", "severity", "event_type", "geogr
 
 @dataclass(frozen=True)
 class Matched:
-    """The three feeds matched to segments, before windowing."""
+    """The three feeds matched to the network, before windowing.
+
+    From :func:`match_feeds` every row is paired with each segment it serves;
+    from :func:`feature_sources` readings and weather keep one row per feed
+    row (their segments are attached after the first aggregate) and only
+    incidents are paired with segments.
+    """
 
     readings: DataFrame | None
     weather: DataFrame | None
@@ -63,7 +70,7 @@ def _scan(df: DataFrame | None, cols: list[str], run: Run | None) -> DataFrame |
         return None
     if run is not None:
         df = scan_archive(df, run.start, run.end, run.size)
-    return df.select(*cols)
+    return spread(df.select(*cols))
 
 
 def match_feeds(net: Network, readings: DataFrame | None = None,
@@ -81,6 +88,21 @@ def match_feeds(net: Network, readings: DataFrame | None = None,
         net=net)
 
 
+def feature_sources(net: Network, readings: DataFrame | None = None,
+                    incidents: DataFrame | None = None, weather: DataFrame | None = None,
+                    run: Run | None = None, zone: str = PACIFIC,
+                    radius_miles: float = INCIDENT_RADIUS_MILES) -> Matched:
+    """Feed rows the network can use, ready for :func:`tagged_feeds`."""
+    r = _scan(readings, READING_COLS, run)
+    w = _scan(weather, WEATHER_COLS, run)
+    i = _scan(incidents, INCIDENT_COLS, run)
+    return Matched(
+        readings=None if r is None else listed_readings(r, net, zone),
+        weather=None if w is None else network_weather(w, net),
+        incidents=None if i is None else incidents_to_segments(i, net, radius_miles),
+        net=net)
+
+
 def tagged_feeds(m: Matched, size: int, period: int, start: int | None = None,
                  end: int | None = None) -> DataFrame:
     """Union of the windowed feeds, restricted to window ends in ``[start, end)``."""
@@ -135,8 +157,9 @@ def segment_features(road_network: DataFrame, run: Run, readings: DataFrame | No
     Fails if the run's network version has no document or several.
     """
     net = load_network(road_network, run.version)
-    m = match_feeds(net, readings, incidents, weather, run, zone, radius_miles)
-    stations = per_station(tagged_feeds(m, run.size, run.period, run.start, run.end))
+    m = feature_sources(net, readings, incidents, weather, run, zone, radius_miles)
+    stations = per_station(tagged_feeds(m, run.size, run.period, run.start, run.end),
+                           net.fan_dim())
     windows = window_table(stations, net, run.size, run.period, default_speed)
     features = feature_rows(windows, run.version, zone)
     rejects = feed_rejects(run, incidents, weather) if (incidents is not None

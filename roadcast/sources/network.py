@@ -55,6 +55,35 @@ class Network:
     def model_dim(self) -> DataFrame:
         return F.broadcast(self.model)
 
+    def listed_station_ids(self) -> DataFrame:
+        """Distinct station ids of the network, for filtering feeds early."""
+        return self.dimension(self.stations.select("station_id").distinct(),
+                              self.n_station_entries)
+
+    def place_names(self) -> DataFrame:
+        """Distinct city names of the network, for filtering feeds early."""
+        return self.dimension(self.segments.select(F.col("city").alias("name")).distinct(),
+                              self.n_segments)
+
+    def fan_dim(self) -> DataFrame:
+        """Source key -> segments it serves: (feed, key, target, weight).
+
+        A station serves each segment listing it (with that segment's weight),
+        a place name every segment of that city, and an incident's matched
+        segment itself.
+        """
+        none = F.lit(None).cast("double")
+        stations = self.stations.select(F.lit("readings").alias("feed"),
+                                        F.col("station_id").cast("string").alias("key"),
+                                        F.col("segment_id").alias("target"), "weight")
+        cities = self.segments.select(F.lit("weather").alias("feed"), F.col("city").alias("key"),
+                                      F.col("segment_id").alias("target"), none.alias("weight"))
+        own = self.segments.select(F.lit("incidents").alias("feed"),
+                                   F.col("segment_id").cast("string").alias("key"),
+                                   F.col("segment_id").alias("target"), none.alias("weight"))
+        fan = stations.unionByName(cities).unionByName(own).where(F.col("key").isNotNull())
+        return self.dimension(fan, self.n_station_entries + 2 * self.n_segments)
+
 
 def _document(road_network: DataFrame, version: int) -> DataFrame:
     return (road_network.where(F.col("version") == F.lit(int(version)))
