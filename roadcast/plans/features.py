@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.config import DEFAULT_SPEED_MPH, INCIDENT_RADIUS_MILES, PACIFIC, Run
+from roadcast.functions.time import local_wall_clock
 from roadcast.operators.features import feature_rows
 from roadcast.operators.matching import (incidents_to_segments, listed_readings,
                                          network_weather, readings_to_segments,
@@ -189,7 +190,6 @@ def export_name(run: Run) -> str:
 
 def with_local_date(features: DataFrame, zone: str = PACIFIC) -> DataFrame:
     """Add ``local_date``: the local calendar date of each window end."""
-    from roadcast.functions.time import local_wall_clock
     return features.withColumn("local_date", F.to_date(local_wall_clock("timestamp", zone)))
 
 
@@ -240,3 +240,35 @@ def export_features_json_job(spark, tables_dir: str, start: int = ARCHIVE_START,
                        new_run_dir(spark, "feature-export"), export_name(run))
     return spark.read.schema(EXPORT_DDL).json(path).select(
         "segment_id", "timestamp", "metadata_version", "coefficients", "publish_time")
+
+
+def write_feature_run(result: FeatureResult, run: Run, output_table: str | None = None,
+                      export_dir: str | None = None, rejects_path: str | None = None,
+                      replace_day: bool = False, zone: str = PACIFIC) -> str:
+    """Write a feature run: to a table when given, else as JSON lines.
+
+    * ``output_table``: appended to under its own schema (never created).
+      With ``replace_day`` the table must be partitioned by ``local_date``
+      (the local date of the window end) and the run's days are replaced, so
+      re-running a day does not add copies.
+    * otherwise JSON lines go to ``{export_dir}/{start}_{end}_v{version}.json``.
+    * ``rejects_path``: incidents and observations that could not be used,
+      with a reason, appended as Parquet.
+
+    Returns where the features went.
+    """
+    from roadcast.sources.sinks import append_table, export_json, replace_partitions
+    rows = result.features
+    if rejects_path and result.rejects is not None:
+        result.rejects.write.mode("append").parquet(rejects_path)
+    if output_table is None:
+        if export_dir is None:
+            raise ValueError("give an output table or an export folder")
+        return export_json(rows.select("coefficients", "metadata_version", "timestamp",
+                                       "segment_id", "publish_time"),
+                           export_dir, export_name(run))
+    if replace_day:
+        replace_partitions(with_local_date(rows, zone), output_table, ["local_date"])
+    else:
+        append_table(rows, output_table)
+    return output_table
