@@ -272,3 +272,17 @@ def write_feature_run(result: FeatureResult, run: Run, output_table: str | None
     else:
         append_table(rows, output_table)
     return output_table
+
+
+def feature_rejects_job(spark, tables_dir: str, start: int = ARCHIVE_START,
+                        end: int = ARCHIVE_END, version: int = 3) -> DataFrame:
+    """Incidents and observations of a run that no feature can use, with the reason.
+
+    Incidents with a null or unlisted severity or type ('severity',
+    'event_type') and observations with an empty or unlisted first condition
+    ('condition') are counted in their windows but never chosen.
+    """
+    from roadcast.plans.tables import Tables
+    t = Tables(spark, tables_dir)
+    run = Run(start=start, end=end, version=version)
+    return feed_rejects(run, t.incidents, t.weather)

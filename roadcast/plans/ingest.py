@@ -7,7 +7,7 @@ the archive's own schema and never create them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.config import PACIFIC
@@ -76,15 +76,18 @@ def stamp_publish_time_job(spark: SparkSession, tables_dir: str,
 
 
 def ingest_detector_files(files: DataFrame, labels: list[str], archive: str,
-                          zone: str = PACIFIC) -> DataFrame:
+                          zone: str = PACIFIC) -> int:
     """Load the requested days' files into the readings archive at ``archive``.
 
-    Returns the appended batch (as written).  The archive must exist.
+    The archive must exist.  Returns the number of rows loaded, counted while
+    writing (no second pass over the files).
     """
     lines = read_detector_csv(select_daily_files(files, labels))
-    batch = typed_readings(lines, zone).select(*READING_COLUMNS)
+    loaded = Observation("rows_loaded")
+    batch = typed_readings(lines, zone).select(*READING_COLUMNS).observe(
+        loaded, F.count(F.lit(1)).alias("rows"))
     append_table(batch, archive)
-    return batch
+    return int(loaded.get["rows"])
 
 
 def ingest_detector_day_job(spark: SparkSession, tables_dir: str,
@@ -165,3 +168,9 @@ def ingest_weather_responses_job(spark: SparkSession, tables_dir: str) -> DataFr
 DAILY_FILES_SQL = """
 SELECT file_name, landed_at FROM detector_files WHERE contains(file_name, '2025_03_11')
 """
+
+
+def weather_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed weather responses held back for keys outside the contract, with those keys."""
+    _, bad = weather_archive_rows(Tables(spark, tables_dir)["weather_responses"])
+    return bad.select("response_id", "segment_id", "reason", "unknown_keys")

@@ -95,8 +95,8 @@ def test_ingest_appends_to_existing_archive_only(spark):
         ingest_detector_files(files, ["2025_03_09"], missing)
     archive = new_run_dir(spark, "archive")
     create_table(spark, archive, READINGS_ARCHIVE)
-    ingest_detector_files(files, ["2025_03_09"], archive)
-    ingest_detector_files(files, ["2025_03_09"], archive)
+    assert ingest_detector_files(files, ["2025_03_09"], archive) == 5
+    assert ingest_detector_files(files, ["2025_03_09"], archive) == 5
     back = spark.read.parquet(archive)
     assert back.columns == READING_COLUMNS
     assert back.count() == 10
