@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
+from brute_force import reading_epoch
 from conftest import data_dir, rows_of
 
 from roadcast.plans import ingest
@@ -91,3 +93,58 @@ def test_stripped_and_conformed_events(spark):
         assert (row.geography_point is None) == (point is None)
         if point is not None:
             assert row.geography_point.coordinates == point.get("coordinates")
+
+
+def _number(text, kind):
+    return None if text is None or text == "" else kind(text)
+
+
+def _elide(v):
+    return None if v in (0, 0.0, "", False) else v
+
+
+def _detector_rows(tables_dir, label):
+    out = []
+    for f in rows_of(tables_dir, "detector_files"):
+        if label not in f["file_name"]:
+            continue
+        for line in gzip.decompress(f["content"]).decode().splitlines():
+            if not line:
+                continue
+            x = line.split(",")
+
+            def g(i, fields=x):
+                return fields[i] if i < len(fields) else None
+
+            row = {"time": g(0), "station_id": _number(g(1), int), "district": _number(g(2), int),
+                   "freeway": _number(g(3), int), "direction": g(4), "lane_type": g(5),
+                   "station_length": _number(g(6), float) or 0.0,
+                   "samples": _number(g(7), int), "percentage_observed": _number(g(8), int),
+                   "total_flow": _number(g(9), int), "average_occupancy": _number(g(10), float),
+                   "average_speed": _number(g(11), float)}
+            lanes = []
+            for k in range((len(x) - 12) // 5):
+                s, fl, occ, sp, flag = x[12 + 5 * k: 17 + 5 * k]
+                if s == "" and flag != "" and int(flag) == 0:
+                    continue
+                lanes.append({"samples": _elide(_number(s, int)), "flow": _elide(_number(fl, int)),
+                              "average_occupancy": _elide(_number(occ, float)),
+                              "average_speed": _elide(_number(sp, float)),
+                              "observed": True if flag == "1" else None})
+            row = {k: _elide(v) for k, v in row.items()}
+            row["lanes"] = lanes
+            t = reading_epoch(row["time"])
+            row["publish_time"] = None if t is None else t * 1_000_000
+            out.append(row)
+    return out
+
+
+def test_ingested_day_matches_plain_parse(spark):
+    tables = data_dir("sf0.01")
+    want = _detector_rows(tables, "2025_03_11")
+    got = [r.asDict(recursive=True) for r in
+           ingest.ingest_detector_day_job(spark, tables).collect()]
+    def key(r):
+        return json.dumps({k: r[k] for k in sorted(want[0])}, sort_keys=True)
+
+    assert sorted(map(key, got)) == sorted(map(key, want))
