@@ -53,7 +53,7 @@ def one_hot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_message(archive: DataFrame, message_ddl: str) -> DataFrame:
-    """Archive rows projected onto a message contract; the envelope is dropped."""
+    """Archive rows projected onto a message schema; the envelope is dropped."""
     from pyspark.sql.types import StructType
     schema = StructType.fromDDL(message_ddl)
     return archive.select(*[F.col(f.name).cast(f.dataType).alias(f.name)

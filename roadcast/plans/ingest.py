@@ -129,7 +129,7 @@ def strip_plus_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed incident event projected onto the incident contract."""
+    """Every landed incident event projected onto the incident schema."""
     events = strip_plus_keys(read_incident_pages(Tables(spark, tables_dir)["incident_pages"]))
     return conform_incidents(events).select(
         "page_id", "event_index", "id", "event_type", "severity", "created", "source_id",
@@ -142,7 +142,7 @@ def read_weather_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed weather response checked against the contract and renamed."""
+    """Every landed weather response checked against the schema and renamed."""
     return conform_weather(Tables(spark, tables_dir)["weather_responses"])
 
 
@@ -171,6 +171,6 @@ SELECT file_name, landed_at FROM detector_files WHERE contains(file_name, '2025_
 
 
 def weather_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed weather responses held back for keys outside the contract, with those keys."""
+    """Landed weather responses held back for keys outside the schema, with those keys."""
     _, bad = weather_archive_rows(Tables(spark, tables_dir)["weather_responses"])
     return bad.select("response_id", "segment_id", "reason", "unknown_keys")

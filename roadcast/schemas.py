@@ -1,6 +1,6 @@
 """Fixed schemas of the feeds, archives and messages, as DDL column lists.
 
-Every archive is a message contract plus four envelope columns.  Nothing is
+Every archive is a message schema plus four envelope columns.  Nothing is
 inferred: readers and sinks take these schemas, so a changed field fails
 loudly instead of drifting.
 """

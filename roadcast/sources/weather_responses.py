@@ -1,8 +1,8 @@
 """Landed weather responses: one provider JSON document per segment point.
 
-Responses are checked against the weather contract under the provider's own
+Responses are checked against the weather schema under the provider's own
 spellings; one holding any key outside it, at any level, is quarantined with
-reason 'unknown key'.  The rest are renamed onto the contract
+reason 'unknown key'.  The rest are renamed onto the schema
 (``sea_level`` -> ``sea_level_pressure``, ``grnd_level`` ->
 ``ground_level_pressure``, ``1h`` / ``3h`` -> ``last_1h`` / ``last_3h``).
 All of it is JSON functions evaluated in the JVM.
@@ -52,7 +52,7 @@ def _prefixer(prefix: str):
 
 
 def unknown_keys(body: Column) -> Column:
-    """Sorted distinct keys of a response outside the contract, at every level."""
+    """Sorted distinct keys of a response outside the schema, at every level."""
     levels = [F.array_except(_keys(body), F.array(*map(F.lit, TOP_KEYS)))]
     for name, allowed in NESTED_KEYS.items():
         nested = F.get_json_object(body, f"$.{name}")
@@ -78,7 +78,7 @@ def read_weather_json(responses: DataFrame) -> DataFrame:
 
 
 def conformed_weather(parsed: Column) -> list[Column]:
-    """Weather contract columns from a provider-parsed struct."""
+    """Weather schema columns from a provider-parsed struct."""
     main = parsed["main"]
 
     def lasts(c: Column) -> Column:

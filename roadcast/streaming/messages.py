@@ -1,9 +1,9 @@
 """Message streams: typed records as JSON messages, and archive backfills.
 
-A message is one row's contract fields serialised as JSON text (the envelope
+A message is one row's message fields serialised as JSON text (the envelope
 is not part of it).  Publishing writes messages to a topic folder; consuming
 reads the folder as a stream and parses each message under the fixed
-contract schema, checkpointed so a restart neither loses nor repeats one.
+message schema, checkpointed so a restart neither loses nor repeats one.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from roadcast.sources.archive import scan_archive
 from roadcast.streaming.runner import read_sink, run_to_parquet, table_stream
 
 
-def contract_columns(ddl: str) -> list[str]:
+def message_columns(ddl: str) -> list[str]:
     return [f.name for f in StructType.fromDDL(ddl).fields]
 
 
 def to_messages(rows: DataFrame, ddl: str) -> DataFrame:
-    """One ``value`` column: each row's contract fields as JSON text."""
-    return rows.select(F.to_json(F.struct(*contract_columns(ddl))).alias("value"))
+    """One ``value`` column: each row's message fields as JSON text."""
+    return rows.select(F.to_json(F.struct(*message_columns(ddl))).alias("value"))
 
 
 def from_messages(messages: DataFrame, ddl: str) -> DataFrame:
@@ -43,14 +43,14 @@ def publish(stream: DataFrame, ddl: str, topic: str, checkpoint: str) -> None:
 
 
 def consume(spark: SparkSession, topic: str, ddl: str, sink: str, checkpoint: str) -> str:
-    """Consume a topic folder into contract rows at ``sink``."""
+    """Consume a topic folder into message rows at ``sink``."""
     messages = spark.readStream.text(topic)
     run_to_parquet(from_messages(messages, ddl), sink, checkpoint)
     return sink
 
 
 def message_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weather archive rows published as messages and consumed back as contract rows."""
+    """Weather archive rows published as messages and consumed back as message rows."""
     out = new_run_dir(spark, "weather-messages")
     weather = table_stream(spark, tables_dir, "weather_observations", WEATHER_ARCHIVE)
     publish(weather, WEATHER_MESSAGE, f"{out}/topic", f"{out}/_checkpoints/publish")
