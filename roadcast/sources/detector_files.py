@@ -14,19 +14,26 @@ from __future__ import annotations
 
 import gzip
 import io
+import sys
 from collections.abc import Iterator
 from datetime import date, timedelta
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.config import PACIFIC
 from roadcast.functions.time import reading_instant
+from roadcast.sources.archive import spread
 from roadcast.schemas import LANE_DDL
 
 LINE_CHUNK = 50_000
 
+# Python workers receive this module's functions by value, so jobs run even
+# where the package is installed on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class DayRequestError(ValueError):
     """Requested day labels span more than one year."""
@@ -80,8 +87,13 @@ def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line: ``file_name``, ``line_number`` (1-based), ``line``."""
-    return files.select("file_name", "content").mapInPandas(
+    """One row per non-empty line: ``file_name``, ``line_number`` (1-based), ``line``.
+
+    Files are spread over the cluster first when they arrive in fewer
+    partitions than there are cores, so each file is decompressed by its own
+    task.
+    """
+    return spread(files.select("file_name", "content")).mapInPandas(
         _split_lines, "file_name STRING, line_number BIGINT, line STRING")
 
 
