@@ -201,21 +201,40 @@ ARCHIVE_END = 1741676400
 
 def segment_features_job(spark, tables_dir: str, start: int = ARCHIVE_START,
                          end: int = ARCHIVE_END, version: int = 3, size: int = 900,
-                         period: int = 300) -> DataFrame:
-    """Feature vectors of every segment window of a run with any matched feed row."""
+                         period: int = 300, output_table: str | None = None,
+                         export_dir: str | None = None,
+                         rejects_path: str | None = None) -> DataFrame:
+    """Feature vectors of every segment window of a run with any matched feed row.
+
+    With ``output_table`` the vectors are appended to it, with ``export_dir``
+    written there as JSON lines (see :func:`write_feature_run`).
+    """
     from roadcast.plans.tables import Tables
     t = Tables(spark, tables_dir)
     run = Run(start=start, end=end, version=version, size=size, period=period)
-    return segment_features(t.network, run, t.readings, t.incidents, t.weather).features
+    result = segment_features(t.network, run, t.readings, t.incidents, t.weather)
+    if output_table or export_dir:
+        write_feature_run(result, run, output_table, export_dir, rejects_path)
+    return result.features
 
 
 def daily_segment_features_job(spark, tables_dir: str, as_of: str = "2025-03-10",
-                               version: int = 3) -> DataFrame:
-    """The scheduled run: the local day before yesterday relative to ``as_of``."""
+                               version: int = 3, output_table: str | None = None,
+                               replace_day: bool = True,
+                               rejects_path: str | None = None) -> DataFrame:
+    """The scheduled run: the local day before yesterday relative to ``as_of``.
+
+    With ``output_table`` (partitioned by ``local_date``) the day is written
+    there; a rerun replaces that day's rows unless ``replace_day`` is false.
+    """
     from roadcast.plans.tables import Tables
     t = Tables(spark, tables_dir)
     run = daily_run(as_of, version)
-    return segment_features(t.network, run, t.readings, t.incidents, t.weather).features
+    result = segment_features(t.network, run, t.readings, t.incidents, t.weather)
+    if output_table:
+        write_feature_run(result, run, output_table, rejects_path=rejects_path,
+                          replace_day=replace_day)
+    return result.features
 
 
 EXPORT_DDL = ("coefficients ARRAY<DOUBLE>, metadata_version BIGINT, timestamp BIGINT, "
