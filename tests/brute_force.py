@@ -192,3 +192,48 @@ def segment_features(readings, incidents, weather, segments, start, end, size=90
                          "vector": inc + [speed] + wea + calendar(e), "speed": speed,
                          "incident": best}
     return out
+
+
+def incident_matches(incidents, segments, radius=10.0):
+    """{(segment_id, message_id-or-row-index): miles} for every pair within the radius."""
+    out = []
+    for row in incidents:
+        gp = row["geography_point"]
+        coords = None if gp is None else gp.get("coordinates")
+        if coords is None or len(coords) != 2 or None in coords:
+            continue
+        lon, lat = coords
+        if not (-90 <= lat <= 90 and -180 <= lon <= 180):
+            continue
+        for s in segments:
+            rlat, rlon = s["representative_point"]
+            miles = vincenty_miles(lat, lon, rlat, rlon)
+            if miles <= radius:
+                out.append((s["id"], row["message_id"], miles))
+    return out
+
+
+def station_speeds(readings, segments, start, end, windows, size=900, period=300):
+    """{(segment_id, e, station_id): (speed, imputed)} for the given segment windows."""
+    lo, hi = (start - size) * 1_000_000, end * 1_000_000
+    latest = {}
+    for row in readings:
+        if row["publish_time"] is None or not lo <= row["publish_time"] < hi:
+            continue
+        t = reading_epoch(row["time"])
+        if t is None:
+            continue
+        for e in window_ends(t, size, period):
+            k = (row["station_id"], e)
+            key = (t, row["publish_time"], _none_low(row["average_speed"]))
+            if k not in latest or key > latest[k][0]:
+                latest[k] = (key, row["average_speed"])
+    out = {}
+    by_id = {s["id"]: s for s in segments}
+    for seg, e in windows:
+        for st in by_id[seg]["station_ids"]:
+            got = latest.get((int(st), e))
+            speed = None if got is None else got[1]
+            imputed = speed is None or speed == 0
+            out[(seg, e, int(st))] = (60.0 if imputed else speed, imputed)
+    return out
