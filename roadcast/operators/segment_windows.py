@@ -37,8 +37,7 @@ from roadcast.operators.windows import assign_windows, window_end, with_event_ts
 
 READINGS, WEATHER, INCIDENTS = "readings", "weather", "incidents"
 
-READING_T = ("struct<event_time:bigint,publish_time:bigint,average_speed:double,"
-             "time:string>")
+READING_T = "struct<event_time:bigint,publish_time:bigint,average_speed:double>"
 WEATHER_T = "struct<dt:bigint,publish_time:bigint,condition:string,visibility:bigint>"
 INCIDENT_T = "struct<score:double,event_type:string>"
 
@@ -86,15 +85,23 @@ def _keys(station_id: Column | None = None, name: Column | None = None,
             .alias("segment_id")]
 
 
-def tag_readings(readings: DataFrame, size: int, period: int) -> DataFrame:
-    """Readings of listed stations, one row per window, keyed by station."""
+def tag_readings(readings: DataFrame, size: int, period: int,
+                 with_time: bool = False) -> DataFrame:
+    """Readings of listed stations, one row per window, keyed by station.
+
+    ``with_time`` also carries the reading's wall-clock text into the
+    ``reading`` struct (after the tie-break fields), for reports that show it;
+    the feature plan leaves it out to keep the aggregated rows narrow.
+    """
     w = assign_windows(with_event_ts(readings), size, period)
+    fields = [F.col("event_time").cast("bigint").alias("event_time"),
+              F.col("publish_time").cast("bigint").alias("publish_time"),
+              F.col("average_speed").cast("double").alias("average_speed")]
+    if with_time:
+        fields.append(F.col("time").cast("string").alias("time"))
     return w.select(
         F.lit(READINGS).alias("feed"), *_keys(station_id=F.col("station_id")), "window",
-        F.struct(F.col("event_time").cast("bigint").alias("event_time"),
-                 F.col("publish_time").cast("bigint").alias("publish_time"),
-                 F.col("average_speed").cast("double").alias("average_speed"),
-                 F.col("time").cast("string").alias("time")).alias("reading"),
+        F.struct(*fields).alias("reading"),
         _null(WEATHER_T).alias("weather"), _null(INCIDENT_T).alias("incident"))
 
 

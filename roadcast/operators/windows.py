@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_event_ts(df: DataFrame, event_time: str = "event_time") -> DataFrame:
@@ -46,6 +47,18 @@ def window_end(size: int, period: int, window: str = "window") -> Column:
     return F.unix_seconds(F.col(f"{window}.start")) + F.lit(int(size))
 
 
+def end_of(df: DataFrame, size: int, period: int, window: str = "window") -> Column:
+    """Window end in epoch seconds of ``df``'s window column.
+
+    Batch plans key windows by their end second (a plain long groups faster
+    than the window struct); streaming plans keep Spark's window struct, which
+    carries the watermark.
+    """
+    if isinstance(df.schema[window].dataType, StructType):
+        return window_end(size, period, window)
+    return F.col(window)
+
+
 def in_run(timestamp: Column, start: int | None, end: int | None) -> Column:
     """Window ends inside ``[start, end)``; open bounds are unrestricted."""
     cond = F.lit(True)

@@ -15,7 +15,8 @@ from roadcast.operators.features import incident_slots, weather_slots
 from roadcast.operators.segment_windows import (INCIDENTS, READINGS, per_station,
                                                 scored_incidents, usable_speed,
                                                 weather_condition)
-from roadcast.operators.windows import assign_windows, in_run, sliding_windows, window_end, with_event_ts
+from roadcast.operators.windows import (assign_windows, end_of, in_run, sliding_windows,
+                                        window_end, with_event_ts)
 from roadcast.plans.features import (ARCHIVE_END, ARCHIVE_START, feature_sources, match_feeds,
                                      tagged_feeds, window_table)
 from roadcast.plans.network import SEGMENT_POINTS_CTE
@@ -28,13 +29,13 @@ def _run(start: int, end: int, version: int, size: int, period: int) -> Run:
     return Run(start=start, end=end, version=version, size=size, period=period)
 
 
-def _windows(t: Tables, run: Run, feeds: str = "riw"):
+def _windows(t: Tables, run: Run, feeds: str = "riw", with_time: bool = False):
     net = load_network(t.network, run.version)
     m = feature_sources(net, t.readings if "r" in feeds else None,
                         t.incidents if "i" in feeds else None,
                         t.weather if "w" in feeds else None, run)
-    stations = per_station(tagged_feeds(m, run.size, run.period, run.start, run.end),
-                           net.fan_dim())
+    tagged = tagged_feeds(m, run.size, run.period, run.start, run.end, with_time=with_time)
+    stations = per_station(tagged, net.fan_dim())
     return net, stations, window_table(stations, net, run.size, run.period)
 
 
@@ -53,9 +54,9 @@ def latest_reading_job(spark: SparkSession, tables_dir: str, start: int = ARCHIV
                        period: int = 300) -> DataFrame:
     """Latest reading of each listed station in each segment window."""
     run = _run(start, end, version, size, period)
-    _, stations, _ = _windows(Tables(spark, tables_dir), run, feeds="r")
+    _, stations, _ = _windows(Tables(spark, tables_dir), run, feeds="r", with_time=True)
     return stations.where(F.col("feed") == READINGS).select(
-        "segment_id", window_end(size, period).alias("timestamp"), "station_id",
+        "segment_id", end_of(stations, size, period).alias("timestamp"), "station_id",
         F.col("reading.time").alias("time"),
         F.col("reading.average_speed").alias("average_speed"),
         F.col("reading.publish_time").alias("publish_time"))
@@ -69,7 +70,7 @@ def impute_stations_job(spark: SparkSession, tables_dir: str, start: int = ARCHI
     net, stations, windows = _windows(Tables(spark, tables_dir), run)
     listed = windows.select("segment_id", "timestamp").join(net.station_dim(), "segment_id")
     seen = stations.where(F.col("feed") == READINGS).select(
-        "segment_id", window_end(size, period).alias("timestamp"), "station_id",
+        "segment_id", end_of(stations, size, period).alias("timestamp"), "station_id",
         F.col("reading.average_speed").alias("observed"))
     joined = listed.join(seen, ["segment_id", "timestamp", "station_id"], "left")
     imputed = F.col("observed").isNull() | (F.col("observed") == 0)
@@ -119,7 +120,7 @@ def top_incident_job(spark: SparkSession, tables_dir: str, start: int = ARCHIVE_
     run = _run(start, end, version, size, period)
     _, stations, _ = _windows(Tables(spark, tables_dir), run, feeds="i")
     return stations.where((F.col("feed") == INCIDENTS) & F.col("incident").isNotNull()).select(
-        "segment_id", window_end(size, period).alias("timestamp"),
+        "segment_id", end_of(stations, size, period).alias("timestamp"),
         F.col("incident.event_type").alias("event_type"),
         F.col("incident.score").alias("score"))
 

@@ -30,7 +30,7 @@ from roadcast.operators.segment_windows import (incident_reject_reason, per_stat
                                                 segment_speed, tag_incidents, tag_readings,
                                                 tag_weather, union_feeds, weather_condition,
                                                 weather_is_valid)
-from roadcast.operators.windows import in_run, window_end
+from roadcast.operators.windows import end_of, in_run, window_end
 from roadcast.sources.archive import scan_archive, spread
 from roadcast.sources.network import Network, load_network
 
@@ -105,24 +105,32 @@ def feature_sources(net: Network, readings: DataFrame | None = None,
 
 
 def tagged_feeds(m: Matched, size: int, period: int, start: int | None = None,
-                 end: int | None = None) -> DataFrame:
-    """Union of the windowed feeds, restricted to window ends in ``[start, end)``."""
+                 end: int | None = None, with_time: bool = False) -> DataFrame:
+    """Union of the windowed feeds, restricted to window ends in ``[start, end)``.
+
+    ``with_time`` keeps each reading's wall-clock text (readings only).
+    """
     parts = []
     if m.readings is not None:
-        parts.append(tag_readings(m.readings, size, period))
+        parts.append(tag_readings(m.readings, size, period, with_time))
     if m.weather is not None:
         parts.append(tag_weather(m.weather, size, period))
     if m.incidents is not None:
         parts.append(tag_incidents(m.incidents, size, period))
     tagged = union_feeds(parts)
-    return tagged.where(in_run(window_end(size, period), start, end))
+    ends = window_end(size, period)
+    tagged = tagged.where(in_run(ends, start, end))
+    if not tagged.isStreaming:
+        # Batch: key windows by their end second, which groups faster than the struct.
+        tagged = tagged.withColumn("window", ends)
+    return tagged
 
 
 def window_table(stations: DataFrame, net: Network, size: int, period: int,
                  default_speed: float = DEFAULT_SPEED_MPH) -> DataFrame:
     """Per segment window aggregates with ``timestamp`` (window end) and ``speed``."""
-    windows = per_window(stations, default_speed).withColumn("timestamp",
-                                                             window_end(size, period))
+    windows = per_window(stations, default_speed)
+    windows = windows.withColumn("timestamp", end_of(windows, size, period))
     seg = net.segment_dim().select("segment_id", "length", "total_weight")
     return windows.join(seg, "segment_id").withColumn(
         "speed", segment_speed(F.col("length"), F.col("total_weight"),
