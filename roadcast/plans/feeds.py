@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadcast.config import PACIFIC
 from roadcast.functions.encode import severity_weight, weather_one_hot
 from roadcast.functions.time import iso_epoch, micros_to_seconds, reading_epoch
 from roadcast.operators.segment_windows import weather_condition
 from roadcast.plans.tables import Tables
-from roadcast.schemas import TABLES
+from roadcast.schemas import INCIDENT_MESSAGE, TABLES
 from roadcast.sources.archive import row_counts
 
 
@@ -54,7 +55,6 @@ def one_hot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def to_message(archive: DataFrame, message_ddl: str) -> DataFrame:
     """Archive rows projected onto a message schema; the envelope is dropped."""
-    from pyspark.sql.types import StructType
     schema = StructType.fromDDL(message_ddl)
     return archive.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                             for f in schema.fields])
@@ -62,7 +62,7 @@ def to_message(archive: DataFrame, message_ddl: str) -> DataFrame:
 
 def to_message_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident archive rows as incident messages, coordinates narrowed to 32-bit floats."""
-    msg = to_message(Tables(spark, tables_dir).incidents, _incident_message_ddl())
+    msg = to_message(Tables(spark, tables_dir).incidents, INCIDENT_MESSAGE)
     point = F.struct(F.transform("geography_point.coordinates", lambda v: v.cast("float"))
                      .alias("coordinates"), F.col("geography_point.type").alias("type"))
     return msg.select("id", "event_type", "severity", "created", "updated", "headline",
@@ -70,11 +70,6 @@ def to_message_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .alias("geography_point"), "source_id")
 
 
-def _incident_message_ddl() -> str:
-    from roadcast.schemas import INCIDENT_MESSAGE
-    return INCIDENT_MESSAGE
-
-
 ARCHIVE_TABLES = ["detector_readings", "detector_files", "incident_snapshots", "incident_pages",
                   "weather_observations", "weather_responses", "feature_archive",
                   "road_network"]

@@ -110,3 +110,18 @@ def test_replay_clock(spark, real, simulated, phase):
     row = df.select(CLOCK.simulated(F.col("r")).alias("s")).select(
         "s", CLOCK.phase(F.col("s")).alias("p"), CLOCK.real(F.col("s")).alias("back")).first()
     assert (row["s"], row["p"], row["back"]) == (simulated, phase, float(real))
+
+
+@pytest.mark.parametrize("size,period,t,ends", [
+    (900, 300, 900, [1200, 1500, 1800]),
+    (900, 300, 899, [900, 1200, 1500]),
+    (300, 300, 600, [900]),
+    (200, 300, 850, []),          # between windows [600, 800) and [900, 1100): none
+    (200, 300, 650, [800]),
+    (1000, 300, 950, [1000, 1300, 1600, 1900]),
+])
+def test_sliding_window_ends(spark, size, period, t, ends):
+    from roadcast.operators.windows import sliding_windows
+    df = spark.createDataFrame([(t,)], "event_time bigint")
+    got = sorted(r.window_end for r in sliding_windows(df, size, period).collect())
+    assert got == ends
