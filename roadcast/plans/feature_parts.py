@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.config import INCIDENT_RADIUS_MILES, PACIFIC, Run
-from roadcast.functions.time import reading_epoch
+from roadcast.functions.time import local_wall_clock, reading_epoch
 from roadcast.operators.features import incident_slots, weather_slots
 from roadcast.operators.segment_windows import (INCIDENTS, READINGS, per_station,
                                                 scored_incidents, usable_speed,
@@ -283,3 +283,42 @@ ranked AS (SELECT *, row_number() OVER (
            FROM w WHERE e >= 1741334400 AND e < 1741676400)
 SELECT segment_id, e AS timestamp, dt, condition, visibility FROM ranked WHERE rn = 1
 """
+
+
+def station_coverage_job(spark: SparkSession, tables_dir: str, start: int = ARCHIVE_START,
+                         end: int = ARCHIVE_END, version: int = 3, size: int = 900,
+                         period: int = 300, zone: str = PACIFIC) -> DataFrame:
+    """Share of each local day's feature windows in which a listed station had a usable reading.
+
+    A data-quality report: stations that are often imputed at 60 mph make
+    their segment's speed slot unreliable.  One row per segment, station and
+    local date of the window end.
+    """
+    imputed = impute_stations_job(spark, tables_dir, start, end, version, size, period)
+    day = F.to_date(local_wall_clock("timestamp", zone)).alias("local_date")
+    return imputed.groupBy("segment_id", "station_id", day).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.sum((~F.col("imputed")).cast("bigint")).alias("observed_windows"),
+        F.avg((~F.col("imputed")).cast("double")).alias("coverage"))
+
+
+def incident_exposure_job(spark: SparkSession, tables_dir: str, start: int = ARCHIVE_START,
+                          end: int = ARCHIVE_END, version: int = 3, size: int = 900,
+                          period: int = 300) -> DataFrame:
+    """Reach of each incident: segments and windows it scored in, and its peak score.
+
+    An audit of the radius and decay settings, one row per incident id,
+    aggregated from the per-window scores of all its snapshots.
+    """
+    run = _run(start, end, version, size, period)
+    t = Tables(spark, tables_dir)
+    net = load_network(t.network, version)
+    m = match_feeds(net, incidents=t.incidents, run=run)
+    s = scored_incidents(m.incidents, size, period)
+    s = s.where(in_run(F.col("timestamp"), start, end) & F.col("score").isNotNull())
+    return s.groupBy("id").agg(
+        F.countDistinct("segment_id").alias("segments"),
+        F.countDistinct("segment_id", "timestamp").alias("segment_windows"),
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.max("score").alias("peak_score"),
+        F.min("miles").alias("nearest_miles"))

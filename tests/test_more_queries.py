@@ -123,3 +123,55 @@ def test_weather_archive_stream_equals_batch(spark, odd_dir):
     streamed = archives.stream_weather_archive_job(spark, odd_dir)
     batch = ingest.ingest_weather_responses_job(spark, odd_dir).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_station_coverage_sums_imputation(spark, odd_dir):
+    from collections import defaultdict
+    from datetime import datetime
+    from zoneinfo import ZoneInfo
+    segs = _segments(odd_dir)
+    windows = segment_features(rows_of(odd_dir, "detector_readings"),
+                               rows_of(odd_dir, "incident_snapshots"),
+                               rows_of(odd_dir, "weather_observations"), segs, START, END)
+    speeds = station_speeds(rows_of(odd_dir, "detector_readings"), segs, START, END,
+                            list(windows))
+    want = defaultdict(lambda: [0, 0])
+    for (seg, e, st), (_, imputed) in speeds.items():
+        day = datetime.fromtimestamp(e, ZoneInfo("America/Los_Angeles")).date()
+        want[(seg, st, day)][0] += 1
+        want[(seg, st, day)][1] += 0 if imputed else 1
+    got = {(r.segment_id, r.station_id, r.local_date): [r.windows, r.observed_windows]
+           for r in feature_parts.station_coverage_job(spark, odd_dir).collect()}
+    assert got == dict(want)
+
+
+def test_incident_exposure_aggregates_scores(spark, odd_dir):
+    scores = feature_parts.incident_score_job(spark, odd_dir).collect()
+    ids = {r["message_id"]: r["id"] for r in rows_of(odd_dir, "incident_snapshots")}
+    peak = {}
+    for r in scores:
+        i = ids[r.message_id]
+        peak[i] = max(peak.get(i, r.score), r.score)
+    got = {r.id: r.peak_score for r in feature_parts.incident_exposure_job(spark, odd_dir)
+           .collect()}
+    assert got == pytest.approx(peak)
+
+
+def test_segment_speed_error_pairs_next_window(spark, small_dir):
+    from roadcast.plans import dashboard, scoring
+    pred = {}
+    for r in scoring.predict_speeds_job(spark, small_dir).collect():
+        k = (r.segment_id, r.timestamp)
+        pred[k] = max(pred.get(k, r.output), r.output) if r.output is not None else pred.get(k)
+    act = {}
+    for r in rows_of(small_dir, "feature_archive"):
+        c = r["coefficients"]
+        if len(c) > 7 and c[7] is not None:
+            k = (r["segment_id"], r["timestamp"] - 300)
+            act[k] = max(act.get(k, c[7]), c[7])
+    got = {(r.segment_id, r.timestamp): (r.predicted_speed, r.actual_speed)
+           for r in dashboard.segment_speed_error_job(spark, small_dir).collect()}
+    want = {k: (pred[k], act[k]) for k in pred if k in act and pred[k] is not None}
+    assert set(got) >= set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
