@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.replay import ReplayClock
 from roadcast.plans.tables import Tables
+from roadcast.sources.network import BROADCAST_MAX_ROWS
 
 DEFAULT_CLOCK = ReplayClock(real_start=1767225600, sim_start=1741334400, sim_end=1741420800,
                             speed=2)
@@ -58,12 +59,17 @@ def replay_slices(spark: SparkSession, sources: dict[str, DataFrame], clock: Rep
     tk = ticks(spark, clock, every)
     tk = tk.withColumn("bucket", F.explode(F.array(
         F.floor(F.col("sim_time") / b), F.floor(F.col("sim_time") / b) - 1)))
+    # Two rows per tick; the tick count follows from the clock, not the data.
+    n_rows = 2 * -(-(clock.sim_end - clock.sim_start) // (every * clock.speed))
+    limit = int(spark.conf.get("roadcast.broadcast.maxRows", str(BROADCAST_MAX_ROWS)))
+    if n_rows <= limit:
+        tk = F.broadcast(tk)
     out = None
     for name, df in sources.items():
         rows = (df.select("message_id", "publish_time")
                 .withColumn("p", F.col("publish_time").cast("double") / F.lit(1e6))
                 .withColumn("bucket", F.floor(F.col("p") / b)))
-        joined = (rows.join(F.broadcast(tk), "bucket")
+        joined = (rows.join(tk, "bucket")
                   .where((F.col("p") > F.col("sim_time") - b) & (F.col("p") < F.col("sim_time")))
                   .select("tick", "sim_time", F.lit(name).alias("source"), "message_id",
                           "publish_time"))
