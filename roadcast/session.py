@@ -25,8 +25,13 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Window state of the streaming jobs can outgrow the JVM heap with long
-    # watermark delays; RocksDB keeps it off-heap and checkpoints changes only.
+}
+
+# For streams whose window state outgrows the JVM heap (long watermark
+# delays, national networks): keep state off-heap in RocksDB and checkpoint
+# only the changes.  Pass as ``extra_conf`` or on spark-submit.  Small states
+# run faster in the default in-memory store.
+LARGE_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
