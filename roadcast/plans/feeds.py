@@ -127,3 +127,16 @@ UNION ALL SELECT 'weather_responses', count(*) FROM weather_responses
 UNION ALL SELECT 'feature_archive', count(*) FROM feature_archive
 UNION ALL SELECT 'road_network', count(*) FROM road_network
 """
+
+INCIDENT_TIMES_SQL = r"""
+WITH b AS (SELECT message_id, id, created,
+                  regexp_replace(regexp_replace(created, '\.[0-9]+', ''), 'Z$', '+00:00') AS t
+           FROM incident_snapshots),
+c AS (SELECT message_id, id, created,
+             CASE WHEN regexp_matches(t, '[+-][0-9]{2}:[0-9]{2}$') THEN t ELSE t || '+00:00' END
+               AS t FROM b)
+SELECT message_id, id, created,
+       epoch(coalesce(try_strptime(t, '%Y-%m-%dT%H:%M:%S%z'),
+                      try_strptime(t, '%Y-%m-%dT%H:%M%z')))::BIGINT AS event_time
+FROM c
+"""

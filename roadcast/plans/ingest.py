@@ -174,3 +174,14 @@ def weather_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed weather responses held back for keys outside the schema, with those keys."""
     _, bad = weather_archive_rows(Tables(spark, tables_dir)["weather_responses"])
     return bad.select("response_id", "segment_id", "reason", "unknown_keys")
+
+WEATHER_RESPONSE_FIELDS_SQL = """
+WITH r AS (SELECT response_id, segment_id, body::JSON AS j FROM weather_responses)
+SELECT response_id, segment_id, j->>'name' AS name, (j->>'dt')::BIGINT AS dt,
+       (j->>'visibility')::BIGINT AS visibility,
+       (j->'main'->>'sea_level')::BIGINT AS sea_level,
+       (j->'main'->>'grnd_level')::BIGINT AS grnd_level,
+       j->'weather'->0->>'main' AS main_condition,
+       list_sort(json_keys(j)) AS keys
+FROM r
+"""
