@@ -61,13 +61,12 @@ class Network:
         return F.broadcast(self.model)
 
     def listed_station_ids(self) -> DataFrame:
-        """Distinct station ids of the network, for filtering feeds early."""
-        return self.dimension(self.stations.select("station_id").distinct(),
-                              self.n_station_entries)
+        """Station ids of the network (repeats allowed), for semi-joins that filter feeds."""
+        return self.dimension(self.stations.select("station_id"), self.n_station_entries)
 
     def place_names(self) -> DataFrame:
-        """Distinct city names of the network, for filtering feeds early."""
-        return self.dimension(self.segments.select(F.col("city").alias("name")).distinct(),
+        """City names of the network (repeats allowed), for semi-joins that filter feeds."""
+        return self.dimension(self.segments.select(F.col("city").alias("name")),
                               self.n_segments)
 
     def fan_dim(self) -> DataFrame:
