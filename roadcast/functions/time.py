@@ -56,10 +56,6 @@ def micros_to_seconds(micros: Column | str) -> Column:
     return ((m - F.pmod(m, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
 
 
-def seconds_to_micros(seconds: Column | str) -> Column:
-    return _col(seconds).cast("bigint") * F.lit(1_000_000)
-
-
 def local_wall_clock(epoch_seconds: Column | str, zone: str = PACIFIC) -> Column:
     """Local wall-clock time (TIMESTAMP_NTZ) in ``zone`` of an epoch second."""
     utc = F.timestamp_add("SECOND", _col(epoch_seconds),
@@ -74,9 +70,3 @@ def calendar_slots(epoch_seconds: Column | str, zone: str = PACIFIC) -> Column:
     hour = F.hour(local)
     return F.array(*[(weekday == d).cast("double") for d in range(7)],
                    *[(hour == h).cast("double") for h in range(24)])
-
-
-def local_midnight_epoch(date_text: str, zone: str = PACIFIC) -> Column:
-    """Epoch seconds of 00:00 local time on a ``yyyy-MM-dd`` date in ``zone``."""
-    return F.unix_seconds(F.to_timestamp(F.lit(f"{date_text} 00:00:00 {zone}"),
-                                         "yyyy-MM-dd HH:mm:ss VV"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,12 +33,16 @@ def scan_archive(archive: DataFrame, start: int, end: int, buffer: int = 0) -> D
     hi = int(end) * 1_000_000
     cond = (F.col("publish_time") >= F.lit(lo)) & (F.col("publish_time") < F.lit(hi))
     if "publish_date" in archive.columns:
-        lo_day = F.to_date(F.timestamp_micros(F.lit(lo)))
-        hi_day = F.to_date(F.timestamp_micros(F.lit(hi)))
-        cond = cond & (F.col("publish_date") >= lo_day) & (F.col("publish_date") <= hi_day)
+        cond = (cond & (F.col("publish_date") >= utc_date(F.lit(lo)))
+                & (F.col("publish_date") <= utc_date(F.lit(hi))))
     return archive.where(cond)
 
 
+def utc_date(micros: Column) -> Column:
+    """UTC calendar date of epoch microseconds (independent of the session zone)."""
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a batch input over the cluster when it arrives in too few partitions.
 
