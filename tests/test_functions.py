@@ -125,3 +125,17 @@ def test_sliding_window_ends(spark, size, period, t, ends):
     df = spark.createDataFrame([(t,)], "event_time bigint")
     got = sorted(r.window_end for r in sliding_windows(df, size, period).collect())
     assert got == ends
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_reading_epoch_ignores_session_zone(spark, session_zone):
+    texts = ["03/09/2025 02:30:00", "11/02/2025 01:30:00", "03/08/2025 23:59:59",
+             "03/10/2024 02:30:00", "13/01/2025 00:00:00", None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(reading_epoch(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1741516200, 1762072200, 1741507199, 1710066600, None, None]
