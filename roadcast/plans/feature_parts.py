@@ -66,17 +66,26 @@ def latest_reading_job(spark: SparkSession, tables_dir: str, start: int = ARCHIV
 def impute_stations_job(spark: SparkSession, tables_dir: str, start: int = ARCHIVE_START,
                         end: int = ARCHIVE_END, version: int = 3, size: int = 900,
                         period: int = 300) -> DataFrame:
-    """Every listed station of every feature window, with its speed or the 60 mph default."""
+    """Every listed station of every feature window, with its speed or the 60 mph default.
+
+    One pass: the per-station aggregate is grouped by segment window into a
+    small map of observed station speeds (bounded by the segment's station
+    list), then joined with the broadcast station list and looked up.
+    """
     run = _run(start, end, version, size, period)
-    net, stations, windows = _windows(Tables(spark, tables_dir), run)
-    listed = windows.select("segment_id", "timestamp").join(net.station_dim(), "segment_id")
-    seen = stations.where(F.col("feed") == READINGS).select(
-        "segment_id", end_of(stations, size, period).alias("timestamp"), "station_id",
-        F.col("reading.average_speed").alias("observed"))
-    joined = listed.join(seen, ["segment_id", "timestamp", "station_id"], "left")
-    imputed = F.col("observed").isNull() | (F.col("observed") == 0)
-    return joined.select("segment_id", "timestamp", "station_id", "weight",
-                         usable_speed(F.col("observed")).alias("speed"),
+    t = Tables(spark, tables_dir)
+    net = load_network(t.network, run.version)
+    m = feature_sources(net, t.readings, t.incidents, t.weather, run)
+    stations = per_station(tagged_feeds(m, size, period, start, end), net.fan_dim())
+    seen_speed = F.when(F.col("feed") == READINGS,
+                        F.struct("station_id", F.col("reading.average_speed").alias("speed")))
+    windows = stations.groupBy("segment_id", "window").agg(
+        F.map_from_entries(F.collect_list(seen_speed)).alias("seen"))
+    listed = windows.join(net.station_dim(), "segment_id")
+    observed = F.try_element_at(F.col("seen"), F.col("station_id"))
+    imputed = observed.isNull() | (observed == 0)
+    return listed.select("segment_id", end_of(listed, size, period).alias("timestamp"),
+                         "station_id", "weight", usable_speed(observed).alias("speed"),
                          imputed.alias("imputed"))
 
 
