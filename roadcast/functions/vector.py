@@ -13,21 +13,6 @@ def dot(x: Column, w: Column) -> Column:
     return F.when(F.size(x) == F.size(w), total)
 
 
-def dot_n(x: Column, w: Column, n: int) -> Column:
-    """``dot`` for vectors known to hold ``n`` slots, unrolled into plain arithmetic.
-
-    Same result and null rules as :func:`dot` (summed left to right), but it
-    compiles into whole-stage generated code instead of running a lambda per
-    element.
-    """
-    if n == 0:
-        return F.when(F.size(x) == F.size(w), F.lit(0.0))
-    total = F.get(x, 0) * F.get(w, 0)
-    for i in range(1, n):
-        total = total + F.get(x, i) * F.get(w, i)
-    return F.when((F.size(x) == F.lit(n)) & (F.size(w) == F.lit(n)), total)
-
-
 def slot(vector: Column, index: int) -> Column:
     """Zero-based element of an array column, null when out of range."""
     return F.get(vector, index)

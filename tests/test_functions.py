@@ -140,12 +140,3 @@ def test_reading_epoch_ignores_session_zone(spark, session_zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [1741516200, 1762072200, 1741507199, 1710066600, None, None]
 
-
-def test_unrolled_dot_equals_lambda_dot(spark):
-    from roadcast.functions.vector import dot_n
-    rows = [([0.5, -1.25, 3.0], [2.0, 4.0, -0.5]), ([1.0, None, 2.0], [1.0, 1.0, 1.0]),
-            ([1.0, 2.0], [1.0, 1.0, 1.0]), ([1e300, 1e300, -1e300], [1.0, 1.0, 1.0])]
-    df = spark.createDataFrame(rows, "x array<double>, w array<double>")
-    got = df.select(dot(F.col("x"), F.col("w")), dot_n(F.col("x"), F.col("w"), 3)).collect()
-    for a, b in got:
-        assert a == b
