@@ -51,8 +51,26 @@ def _prefixer(prefix: str):
     return lambda k: F.concat(F.lit(prefix), k)
 
 
+def _scalar_paths() -> list[str]:
+    """JSON paths of every scalar field of the schema (outside ``weather[]``)."""
+    paths = [f"$.{k}" for k in TOP_KEYS if k not in NESTED_KEYS and k != "weather"]
+    for name, keys in NESTED_KEYS.items():
+        paths += [f"$.{name}.{k}" for k in keys]
+    return paths
+
+
+def _keys_under(json_text: Column, path: str, label: str) -> Column:
+    """Keys of an object found where the schema expects a scalar, labelled."""
+    keys = _keys(F.get_json_object(json_text, path))
+    return F.transform(keys, _prefixer(label + "."))
+
+
 def unknown_keys(body: Column) -> Column:
-    """Sorted distinct keys of a response outside the schema, at every level."""
+    """Sorted distinct keys of a response outside the schema, at every level.
+
+    Besides keys missing from each object of the schema, any object placed
+    where the schema has a scalar contributes all of its keys.
+    """
     levels = [F.array_except(_keys(body), F.array(*map(F.lit, TOP_KEYS)))]
     for name, allowed in NESTED_KEYS.items():
         nested = F.get_json_object(body, f"$.{name}")
@@ -63,6 +81,11 @@ def unknown_keys(body: Column) -> Column:
     entry_extra = F.flatten(F.transform(entries, lambda e: F.array_except(
         _keys(e), F.array(*map(F.lit, WEATHER_ENTRY_KEYS)))))
     levels.append(F.transform(entry_extra, lambda k: F.concat(F.lit("weather[]."), k)))
+    for path in _scalar_paths():
+        levels.append(_keys_under(body, path, path[2:]))
+    entry_scalars = F.flatten(F.transform(entries, lambda e: F.flatten(F.array(
+        *[_keys(F.get_json_object(e, f"$.{k}")) for k in WEATHER_ENTRY_KEYS]))))
+    levels.append(F.transform(entry_scalars, lambda k: F.concat(F.lit("weather[].*."), k)))
     return F.array_sort(F.array_distinct(F.flatten(F.array(*levels))))
 
 

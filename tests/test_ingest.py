@@ -159,8 +159,11 @@ def _responses(spark):
     nested_extra = dict(good, main={"temp": 1.0, "feels_like_x": 2.0})
     entry_extra = dict(good, weather=[{"id": 1, "main": "Rain", "extra": 1}])
     top_extra = dict(good, sea_level_pressure=3)
+    deep_extra = dict(good, clouds={"all": {"low": 1}})
+    entry_deep = dict(good, weather=[{"id": 1, "main": {"x": "Rain"}}])
     rows = [(i, 100, datetime(2025, 3, 11, 7), json.dumps(b, ensure_ascii=False))
-            for i, b in enumerate([good, nested_extra, entry_extra, top_extra])]
+            for i, b in enumerate([good, nested_extra, entry_extra, top_extra, deep_extra,
+                                   entry_deep])]
     return spark.createDataFrame(rows, WEATHER_RESPONSES)
 
 
@@ -169,7 +172,7 @@ def test_conform_weather(spark):
     assert out[0].valid and out[0].sea_level_pressure == 1013
     assert out[0].ground_level_pressure == 990 and out[0].rain_last_1h == 0.5
     assert out[0].name == "Ålder "
-    for i in (1, 2, 3):
+    for i in (1, 2, 3, 4, 5):
         assert not out[i].valid and out[i].reason == "unknown key" and out[i].name is None
 
 
@@ -179,4 +182,4 @@ def test_weather_archive_rows(spark):
     assert len(rows) == 1 and rows[0].rain.last_1h == 0.5 and rows[0].snow is None
     assert rows[0].subscription_name == "weather-archive"
     assert rows[0].publish_time == int(datetime(2025, 3, 11, 7).timestamp()) * 1_000_000
-    assert sorted(r.response_id for r in bad.collect()) == [1, 2, 3]
+    assert sorted(r.response_id for r in bad.collect()) == [1, 2, 3, 4, 5]
