@@ -101,7 +101,7 @@ def train(docs: DataFrame, docs_per_language: int = 20_000,
     counts = (labelled.where(in_sample(F.col("doc_id"), total, docs_per_language))
               .select("lang", "text")
               .mapInArrow(_count_grams, "lang string, bucket int, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     matrix = np.full((len(languages), BUCKETS), smoothing)
     matrix[[languages.index(x) for x in counts["lang"]], counts["bucket"].to_numpy(int)] += counts["n"]
     prior = np.array([sizes[x] for x in languages], float)

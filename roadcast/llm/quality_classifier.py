@@ -123,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
             yield pa.RecordBatch.from_arrays([pa.array(raw), batch.column("label")], names=["raw", "label"])
 
     bins = (rows.where("fold = 2").mapInArrow(raw_scores, "raw double, label double").groupBy("raw")
-            .agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy("raw").toPandas())
+            .agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy("raw").toArrow().to_pandas())
     if bins.empty:
         bins.loc[0] = [0.5, 0, 0]
     curve = isotonic((bins["good"] + 0.5) / (bins["n"] + 1), bins["n"] + 1)

@@ -92,7 +92,7 @@ def _class_weights(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                         pair.bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket"))
                .agg(F.count("*").alias("n"))
                .groupBy("label", F.when(F.col("n") > DISCOUNT, F.col("bucket")).otherwise(-1).alias("bucket"))
-               .agg(F.sum("n").alias("n")).toPandas())
+               .agg(F.sum("n").alias("n")).toArrow().to_pandas())
     kept, totals = np.zeros((2, BUCKETS)), np.bincount(weights["label"], weights["n"], 2)
     seen = weights[weights["bucket"] >= 0]
     kept[seen["label"], seen["bucket"]] = seen["n"] - DISCOUNT
@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> Toxici
 
     shared = np.full(BUCKETS, 0.5)
     found = (docs.select("text").mapInArrow(_document_frequencies, "bucket int, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     shared[found["bucket"]] += found["n"]
     shared /= shared.sum()
     kept, totals = _class_weights(rows)
@@ -143,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> Toxici
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.float64())],
                                              names=["label", "difference"])
 
-    sample = rows.mapInArrow(differences, "label long, difference double").toPandas()
+    sample = rows.mapInArrow(differences, "label long, difference double").toArrow().to_pandas()
     return ToxicityModel(log_ratio, *fit_curve(sample["difference"].to_numpy(), sample["label"].to_numpy()))
 
 
