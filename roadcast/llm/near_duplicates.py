@@ -247,6 +247,16 @@ def group_documents(docs: DataFrame, size: int = 2) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest id."""
+    found = group_documents(docs, size)
+    found = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).checkpoint()
+    left = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = found.where("kept and n > 1").select("doc_id")
+    return left.join(repeated, "doc_id", "left_anti").unionByName(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return group_documents(read_table(spark, tables_dir, "documents"))

@@ -57,15 +57,15 @@ def find_candidates(docs: DataFrame, repository: Column, owner: Column) -> DataF
     """One row per match with its position, and one for each text without any."""
     patterns = [ASSIGN, ACCESS, HEX, OPAQUE]
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", repository.alias("repository"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), repository.alias("repository"),
         owner.alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = texts.select("*", *(F.split("text", p, -1).alias(f"pieces_{i}") for i, p in enumerate(patterns)))
     matches = pieces.select(
-        "row", "doc_id", "repository", "owner",
+        "row", "doc_id", "text_hash", "repository", "owner",
         F.posexplode_outer(F.concat(*(_matches(i, p, F.col(f"pieces_{i}")) for i, p in enumerate(patterns)))))
     so_far = Window.partitionBy("row", "col.kind").orderBy("pos")
     return (matches.withColumn("end", F.sum(F.col("col.gap") + F.col("col.size")).over(so_far))
-            .select("row", "doc_id", "repository", "owner", "col.kind", "col.counts", "col.value",
+            .select("row", "doc_id", "text_hash", "repository", "owner", "col.kind", "col.counts", "col.value",
                     (F.col("end") - F.col("col.size")).alias("start"), "end"))
 
 
@@ -80,7 +80,7 @@ def count_owners(candidates: DataFrame) -> DataFrame:
 def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """Secret spans of each row of ``doc_id``, ``text``, judged by their ownership.
 
-    Returns per row ``doc_id`` and ``found``: structs of ``start``, ``kind``
+    Returns per row ``doc_id``, ``text_hash`` and ``found``: structs of ``start``, ``kind``
     (position in ``KINDS``), ``end``, ``n_repositories``, ``n_owners`` and
     ``live``, ordered by start and kind.
     """
@@ -91,7 +91,34 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     reported = F.col("counts") & ((F.col("kind") < KINDS.index("opaque")) | F.col("live"))
     spans = F.collect_list(F.when(reported, F.struct(
         "start", "kind", "end", "n_repositories", "n_owners", "live")))
-    return judged.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(spans).alias("found")).drop("row")
+    return judged.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"), F.sort_array(spans).alias("found")).drop("row")
+
+
+def redact_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """The same rows, with ``[SECRET]`` or ``[EXAMPLE]`` in place of each span.
+
+    The latter stands for a value that many owners carry.  Overlapping spans
+    are replaced together.  All columns of ``docs`` are kept as they are.
+    """
+    found = (scan_secrets(docs, repository, owner).where(F.size("found") > 0)
+             .dropDuplicates(["doc_id", "text_hash"])
+             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("found").alias("_found")))
+
+    def cut(done: Column, span: Column) -> Column:
+        mark = F.when(span["live"], "[SECRET]").otherwise("[EXAMPLE]")
+        before = F.substring(F.col("text"), done["end"] + 1, span["start"] - done["end"])
+        return F.struct(
+            F.greatest(done["end"], span["end"]).alias("end"),
+            F.when(span["start"] < done["end"], done["parts"])
+            .otherwise(F.concat(done["parts"], F.array(before, mark))).alias("parts"))
+
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
+    redacted = F.aggregate("_found", start, cut, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(F.col("text"), done["end"] + 1, F.length("text"))))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")
+    return joined.select(*(F.when(F.col("_found").isNull(), F.col("text")).otherwise(redacted).alias("text")
+                           if c == "text" else docs[c] for c in docs.columns))
 
 
 def _written(spans: Column) -> Column:
