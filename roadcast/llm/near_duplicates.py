@@ -7,12 +7,10 @@ Documents with equal sets form one class, and only classes are compared:
 1. Inverted lists over retained hashes find candidates.  A single hash of a
    common phrase would list half the corpus, so each list is keyed by four
    retained hashes, drawn in ``LISTS`` different orders.  A pair with the least
-   accepted similarity shares such a list with a probability above 0.99999.
-2. In each list every class is paired with the list's first class only.  The
-   sketch of the union estimates a pair's similarity, the full sets of the two
-   texts confirm it, and confirmed links join classes into groups.
-3. Classes that lists connect, but confirmed links do not, are compared across
-   groups in blocks of full sets, so that chains of links are found as well.
+   accepted similarity shares such a list with a probability above 0.9999.
+2. Classes that lists connect form a region.  Within it, the overlap of two
+   sketches estimates the similarity of their sets and rules out most pairs.
+3. The full sets of the two texts decide about the others.
 
 Defined results: texts without words have no shingles and no links; one word
 counts as one shingle; rows that share an id are one document that has all
@@ -22,7 +20,6 @@ their links; a null id links with nothing and is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +36,7 @@ LISTS = 40
 HASHES_PER_LIST = 4
 LEAST_PERCENT = 80
 BLOCK = 500
-LEAST_ESTIMATE = 0.6        # four standard errors of the estimate below the limit
+LEAST_ESTIMATE = 0.5        # over five standard errors of the estimate below the limit
 
 _ORDERS = np.random.default_rng(17).integers(1, 1 << 63, LISTS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,12 +76,6 @@ def small_set_keys(hashes: np.ndarray) -> np.ndarray:
     return np.append(mixed.sum(dtype=np.uint64) - mixed, mixed.sum(dtype=np.uint64)).view(np.int64)
 
 
-def estimate(a: np.ndarray, b: np.ndarray) -> float:
-    """Similarity of two sets from the sketch of their union."""
-    union = np.union1d(a, b)[:SKETCH]
-    return np.isin(union, a[np.isin(a, b)]).mean()
-
-
 def sketch_documents(docs: DataFrame, size: int = 2) -> DataFrame:
     """Number of shingles, a hash of the whole set and the sketch of each text."""
 
@@ -110,114 +101,85 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(np.unique(np.concatenate([list_keys(hashes), small_set_keys(hashes)])))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(batch.column("class").to_numpy(), [len(k) for k in keys])),
-             pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])),
-             pa.array(np.concatenate([np.empty(0, np.int64), *keys]))], names=["class", "doc_id", "key"])
-
-
-def _confirmed(size: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached = lru_cache(maxsize=64)(partial(shingles, size=size))
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("text_a"), batch.column("text_b")):
-                x, y = cached(a.as_py()), cached(b.as_py())
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= LEAST_PERCENT * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return confirm
-
-
-def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = [estimate(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)) >= LEAST_ESTIMATE
-                for a, b in zip(batch.column("sketch_a"), batch.column("sketch_b"))]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _side(table: DataFrame, side: str, column: str) -> DataFrame:
-    return table.select(F.col("class").alias(side), F.col(column).alias(f"{column}_{side}"))
-
-
-def class_texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``class`` and the text of its first document, for the wanted classes."""
-    first = classes.join(wanted.select("class"), "class").select("class", "doc_id", "text_hash")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
-        first, ["doc_id", "text_hash"]).select("class", "text")
-
-
-def confirm_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int = 2) -> DataFrame:
-    """Those pairs ``a``, ``b`` of classes whose full sets are similar enough."""
-    likely = (pairs.join(_side(classes, "b", "sketch"), "b").join(_side(classes, "a", "sketch"), "a")
-              .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_estimated, "a long, b long").checkpoint())
-    texts = class_texts(likely.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, docs)
-    return (likely.join(_side(texts, "b", "text"), "b").join(_side(texts, "a", "text"), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(size), "a long, b long"))
+             pa.array(np.concatenate([np.empty(0, np.int64), *keys]))], names=["class", "key"])
 
 
 def link_classes(classes: DataFrame, docs: DataFrame, size: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes of similar documents."""
-    lists = classes.select("class", "doc_id", "sketch").mapInArrow(_listed, "class long, doc_id long, key long")
-    heads = lists.groupBy("key").agg(F.min(F.struct("doc_id", "class")).alias("head"), F.count("*").alias("n"))
-    shared = lists.join(heads.where("n > 1"), "key").select("key", "class", F.col("head.class").alias("head")).checkpoint()
-    with_head = shared.where(F.col("class") != F.col("head")).select(
-        F.col("head").alias("a"), F.col("class").alias("b")).distinct().checkpoint()
-    links = confirm_links(with_head, classes, docs, size).checkpoint()
-
-    groups = connected_components(links)
-    regions = connected_components(with_head).select(F.col("node").alias("class"), F.col("component").alias("region"))
-    placed = regions.join(groups, F.col("class") == F.col("node"), "left").select(
-        "class", "region", F.coalesce("component", "class").alias("group"))
-    torn = placed.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    return links.union(link_groups(placed.join(torn.select("region"), "region"), classes, docs, size))
-
-
-def link_groups(placed: DataFrame, classes: DataFrame, docs: DataFrame, size: int = 2) -> DataFrame:
-    """All missing links between the groups of each region, from full sets.
-
-    ``placed`` has ``class``, ``region`` and ``group``.  Sets can only be
-    similar if their sizes are, so a region is cut into bands of sizes, each
-    compared with itself and the next one.  Bands are dealt into blocks of
-    about ``BLOCK`` classes, and each pair of blocks is one unit of work: the
-    largest region spreads over many tasks, and only links leave a task.
+    lists = classes.select("class", "sketch").mapInArrow(_listed, "class long, key long")
+    heads = lists.groupBy("key").agg(F.min("class").alias("head"), F.count("*").alias("n")).where("n > 1")
+    candidates = lists.join(heads, "key").where(F.col("class") != F.col("head")).select("head", "class")
+    regions = connected_components(candidates).select(
+        F.col("node").alias("class"), F.col("component").alias("region"))
+    return link_regions(regions, classes, docs, size)
+
+
+def link_regions(regions: DataFrame, classes: DataFrame, docs: DataFrame, size: int = 2) -> DataFrame:
+    """Compare the classes of each region and link those that are similar.
+
+    Sets can only be similar if their sizes are, so a region is cut into bands
+    of sizes, each compared with itself and the next one.  Bands are dealt into
+    blocks of about ``BLOCK`` classes, and each pair of blocks is one unit of
+    work: the largest region spreads over many tasks, and a task returns one
+    link for each class instead of all pairs.
     """
-    sized = placed.join(classes.select("class", "n_shingles"), "class").withColumn(
+    known = regions.join(classes.select("class", "doc_id", "text_hash", "n_shingles"), "class").withColumn(
         "band", F.floor(F.log("n_shingles") / np.log(100 / LEAST_PERCENT)).cast("int"))
-    here = sized.select("*", F.explode(F.array("band", F.col("band") + 1)).alias("place"))
-    blocks = here.groupBy("region", "place").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    dealt = (here.join(blocks, ["region", "place"]).withColumn("block", own)
+    here = known.select("*", F.explode(F.array("band", F.col("band") + 1)).alias("place")).checkpoint()
+    blocks = here.groupBy("region", "place").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    dealt = (here.join(blocks, ["region", "place"])
+             .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("region", "place", "class", "group", "block", (F.col("band") < F.col("place")).alias("guest"),
+             .select("region", "place", "class", "doc_id", "text_hash", "block",
+                     (F.col("band") < F.col("place")).alias("guest"),
                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    texts = class_texts(placed, classes, docs)
-    return (dealt.join(texts, "class").groupBy("region", "place", "low", "high")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return (texts.join(dealt, ["doc_id", "text_hash"]).groupBy("region", "place", "low", "high")
             .applyInArrow(_linked_blocks(size), "a long, b long"))
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    _, found, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1               # elements of a single set cannot be shared
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[times[found] > 1]
+    columns = number[found[times[found] > 1]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(columns.max(initial=-1)) + 1, 4096):
+        part = (columns >= start) & (columns < start + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[rows[part], columns[part] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
 def _linked_blocks(size: int):
     def link(table: pa.Table) -> pa.Table:
-        """One link for each class and each other group that it is similar to."""
+        """The smallest class that each class reaches over links in two blocks."""
+        names, blocks, guests = (table.column(c).to_numpy() for c in ("class", "block", "guest"))
         sets = [shingles(t.as_py(), size) for t in table.column("text")]
-        names, groups, blocks, guests = (table.column(c).to_numpy() for c in ("class", "group", "block", "guest"))
-        counts = np.array([len(s) for s in sets])
-        values, found, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rows = np.repeat(np.arange(len(sets)), counts)
-        column = np.cumsum(times > 1) - 1
-        rows, column = rows[times[found] > 1], column[found[times[found] > 1]]
-        shared = np.zeros((len(sets), len(sets)), np.float32)
-        for start in range(0, int(column.max(initial=-1)) + 1, 4096):
-            part = (column >= start) & (column < start + 4096)
-            holds = np.zeros((len(sets), 4096), np.float32)
-            holds[rows[part], column[part] - start] = 1
-            shared += holds @ holds.T
-        similar = 100 * shared >= LEAST_PERCENT * (counts[:, None] + counts - shared)
-        similar &= (groups[:, None] < groups) & ~(guests[:, None] & guests)
+        allowed = ~(guests[:, None] & guests)
         if blocks.min() != blocks.max():
-            similar &= blocks[:, None] != blocks
-        a, b = np.nonzero(similar)
-        _, first = np.unique(np.stack([a, groups[b]]), axis=1, return_index=True)
-        return pa.table({"a": names[a[first]], "b": names[b[first]]})
+            allowed &= blocks[:, None] != blocks
+        np.fill_diagonal(allowed, False)
+        kept = np.minimum([len(s) for s in sets], SKETCH)
+        retained = _overlaps([s[:SKETCH] for s in sets])
+        allowed &= retained >= LEAST_ESTIMATE * (kept[:, None] + kept - retained)
+        some = np.flatnonzero(allowed.any(axis=1))
+        if not len(some):
+            return pa.table({"a": names[:0], "b": names[:0]})
+        names, sets, allowed = names[some], [sets[i] for i in some], allowed[np.ix_(some, some)]
+        counts, shared = np.array([len(s) for s in sets]), _overlaps(sets)
+        similar = allowed & (100 * shared >= LEAST_PERCENT * (counts[:, None] + counts - shared))
+        lowest, above = names, np.iinfo(np.int64).max
+        while True:
+            lower = np.minimum(np.where(similar, lowest, above).min(axis=1), lowest)
+            if (lower == lowest).all():
+                break
+            lowest = lower
+        linked = lowest < names
+        return pa.table({"a": names[linked], "b": lowest[linked]})
 
     return link
 
