@@ -7,7 +7,7 @@ for inspection, dashboards and tests, using exactly the same operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcast.config import INCIDENT_RADIUS_MILES, PACIFIC, Run
@@ -331,3 +331,22 @@ def incident_exposure_job(spark: SparkSession, tables_dir: str, start: int = ARC
         F.count(F.lit(1)).alias("scored_rows"),
         F.max("score").alias("peak_score"),
         F.min("miles").alias("nearest_miles"))
+
+
+def congestion_episodes(speeds: DataFrame, threshold: float = 50.0, period: int = 300) -> DataFrame:
+    """Longest runs of consecutive windows in which a segment was slow.
+
+    ``speeds`` has one row per ``segment_id`` and window end ``timestamp``.
+    Windows of one run keep the same distance to their row number.
+    """
+    place = F.row_number().over(Window.partitionBy("segment_id").orderBy("timestamp"))
+    return (speeds.where(F.col("speed") < threshold)
+            .withColumn("run", F.col("timestamp") - place * period)
+            .groupBy("segment_id", "run").agg(
+                F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+                F.count("*").alias("windows"), F.min("speed").alias("lowest_speed")).drop("run"))
+
+
+def congestion_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each segment was congested, for how long and how slow it got."""
+    return congestion_episodes(segment_speed_windows_job(spark, tables_dir))

@@ -33,10 +33,12 @@ from roadcast.operators.segment_windows import (incident_reject_reason, per_stat
 from roadcast.operators.windows import end_of, in_run, window_end
 from roadcast.plans.tables import Tables
 from roadcast.session import new_run_dir
-from roadcast.sources.archive import scan_archive, spread
+from roadcast.sources.archive import scan_archive
 from roadcast.sources.network import Network, load_network
-from roadcast.sources.sinks import append_table, export_json, replace_partitions
+from roadcast.sources.sinks import append_table, export_json, replace_days
 
+# Envelope columns that computed rows do not have: no message carried them.
+UNSENT = ("subscription_name", "message_id", "attributes")
 READING_COLS = ["time", "station_id", "average_speed", "publish_time"]
 WEATHER_COLS = ["message_id", "name", "dt", "weather", "visibility", "publish_time"]
 INCIDENT_COLS = ["message_id", "id", "created", "severity", "event_type", "geography_point",
@@ -74,7 +76,7 @@ def _scan(df: DataFrame | None, cols: list[str], run: Run | None) -> DataFrame |
         return None
     if run is not None:
         df = scan_archive(df, run.start, run.end, run.size)
-    return spread(df.select(*cols))
+    return df.select(*cols)
 
 
 def match_feeds(net: Network, readings: DataFrame | None = None,
@@ -199,6 +201,12 @@ def export_name(run: Run) -> str:
     return f"{run.start}_{run.end}_v{run.version}.json"
 
 
+def local_days(run: Run, zone: str = PACIFIC) -> list[date]:
+    """Local dates that a run's window ends can fall on."""
+    first, last = (datetime.fromtimestamp(t, ZoneInfo(zone)).date() for t in (run.start, run.end - 1))
+    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def with_local_date(features: DataFrame, zone: str = PACIFIC) -> DataFrame:
     """Add ``local_date``: the local calendar date of each window end."""
     return features.withColumn("local_date", F.to_date(local_wall_clock("timestamp", zone)))
@@ -292,9 +300,9 @@ def write_feature_run(result: FeatureResult, run: Run, output_table: str | None
                                        "segment_id", "publish_time"),
                            export_dir, export_name(run))
     if replace_day:
-        replace_partitions(with_local_date(rows, zone), output_table, ["local_date"])
+        replace_days(with_local_date(rows, zone), output_table, "local_date", local_days(run, zone), UNSENT)
     else:
-        append_table(rows, output_table)
+        append_table(rows, output_table, UNSENT)
     return output_table
 
 

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from roadcast.config import PACIFIC
 from roadcast.plans.tables import Tables
-from roadcast.schemas import READINGS_ARCHIVE, WEATHER_ARCHIVE
+from roadcast.schemas import INCIDENTS_ARCHIVE, READINGS_ARCHIVE, WEATHER_ARCHIVE
 from roadcast.session import new_run_dir
 from roadcast.sources.detector_files import (day_labels, elide_defaults, fold_lanes,
+                                             lanes_column,
                                              publish_micros, read_detector_csv,
-                                             select_daily_files, type_readings, typed_readings)
-from roadcast.sources.incident_pages import (conform_incidents, read_incident_pages,
-                                             strip_plus_keys)
+                                             select_daily_files, station_columns, type_readings,
+                                             typed_readings)
+from roadcast.sources.incident_pages import (conform_incidents, incident_archive_rows,
+                                             read_incident_pages, rejected_pages, strip_plus_keys)
 from roadcast.sources.sinks import append_table, create_table
 from roadcast.sources.weather_responses import (conform_weather, read_weather_json,
                                                 weather_archive_rows)
@@ -30,6 +32,7 @@ READING_COLUMNS = ["time", "station_id", "district", "freeway", "direction", "la
                    "message_id", "publish_time", "attributes"]
 
 
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_detector_csv(Tables(spark, tables_dir)["detector_files"])
 
@@ -60,8 +63,8 @@ def fold_lanes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elide_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed detector rows with zeros, empty text and false stored as missing."""
-    lines = _lines(spark, tables_dir)
-    typed = type_readings(lines).join(fold_lanes(lines), ["file_name", "line_number"])
+    typed = _lines(spark, tables_dir).select("file_name", "line_number", *station_columns(),
+                                             lanes_column().alias("lanes"))
     return elide_defaults(typed).select(
         "file_name", "line_number", "station_length", "samples", "percentage_observed",
         "total_flow", "average_occupancy", "average_speed", "direction", "lanes")
@@ -164,6 +167,22 @@ def ingest_weather_responses_job(spark: SparkSession, tables_dir: str) -> DataFr
         "message_id")
 
 
+def ingest_incident_pages(pages: DataFrame, archive: str, rejects: str) -> None:
+    """Append the events of landed pages to the incident archive; unusable pages go aside."""
+    events = incident_archive_rows(pages)
+    append_table(events.drop("page_id", "event_index", "events_on_page", "fetched_at"), archive)
+    rejected_pages(pages).write.mode("append").parquet(rejects)
+
+
+def ingest_incident_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed incident pages conformed and appended to a fresh incident archive."""
+    archive = new_run_dir(spark, "incident-archive")
+    create_table(spark, archive, INCIDENTS_ARCHIVE)
+    ingest_incident_pages(Tables(spark, tables_dir)["incident_pages"], archive,
+                          new_run_dir(spark, "incident-rejects"))
+    return spark.read.schema(INCIDENTS_ARCHIVE).parquet(archive)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 DAILY_FILES_SQL = """
 SELECT file_name, landed_at FROM detector_files WHERE contains(file_name, '2025_03_11')

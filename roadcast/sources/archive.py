@@ -43,22 +43,6 @@ def utc_date(micros: Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch input over the cluster when it arrives in too few partitions.
-
-    A large archive already arrives in many file splits and is returned as it
-    is; a small one stored as a single row group would otherwise run every
-    step before the first shuffle in one task.
-    """
-    if df.isStreaming:
-        return df
-    sc = df.sparkSession.sparkContext
-    target = min_partitions or sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Number of rows of each named table, one row per table.
 

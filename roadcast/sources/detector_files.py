@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from roadcast.config import PACIFIC
 from roadcast.functions.time import reading_instant
-from roadcast.sources.archive import spread
 from roadcast.schemas import LANE_DDL
 
 LINE_CHUNK = 50_000
@@ -70,9 +69,9 @@ def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, content in zip(batch["file_name"], batch["content"]):
             names, numbers, lines = [], [], []
             with gzip.GzipFile(fileobj=io.BytesIO(content)) as fh:
-                text = io.TextIOWrapper(fh, encoding="utf-8", newline="")
+                text = io.TextIOWrapper(fh, encoding="utf-8", newline="\n")
                 for number, raw in enumerate(text, start=1):
-                    line = raw.rstrip("\r\n")
+                    line = raw.removesuffix("\n").removesuffix("\r")
                     if not line:
                         continue
                     names.append(name)
@@ -86,30 +85,55 @@ def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"file_name": names, "line_number": numbers, "line": lines})
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per non-empty line: ``file_name``, ``line_number`` (1-based), ``line``.
 
-    Files are spread over the cluster first when they arrive in fewer
-    partitions than there are cores, so each file is decompressed by its own
-    task.
+    Each file is decompressed by one task.  Where many small files share a
+    partition, ``partitions`` deals them over more tasks first.
     """
-    return spread(files.select("file_name", "content")).mapInPandas(
-        _split_lines, "file_name STRING, line_number BIGINT, line STRING")
+    landed = files.select("file_name", "content")
+    if partitions:
+        landed = landed.repartition(partitions)
+    return landed.mapInPandas(_split_lines, "file_name STRING, line_number BIGINT, line STRING")
+
+
+def split_fields(line: Column) -> Column:
+    """Comma-separated fields of a line, empty ones kept.
+
+    A field that starts with a double quote runs to its closing quote; the
+    enclosing quotes go, and a doubled quote inside stands for one.
+    """
+    # The added comma gives every match a character, so empty fields are found too.
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line),
+                                  F.lit(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'), F.lit(1))
+
+    def unquote(field: Column) -> Column:
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
+        whole = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        return F.when(whole, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def read_detector_csv(files: DataFrame) -> DataFrame:
-    """Lines split on every comma, empty fields kept: ``fields`` ARRAY<STRING>."""
-    return read_lines(files).select("file_name", "line_number",
-                                    F.split(F.col("line"), ",", -1).alias("fields"))
+    """Lines split into their text fields: ``fields`` ARRAY<STRING>."""
+    return read_lines(files).select("file_name", "line_number", split_fields(F.col("line")).alias("fields"))
 
 
 def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
+#: Numbers as the detectors write them; nothing is trimmed.
+NUMBER_PATTERNS = {"bigint": r"\A[+-]?[0-9]+\z",
+                   "double": r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"}
+
+
 def _number(text: Column, kind: str) -> Column:
-    """Empty or missing text is null; anything else must parse, or the job fails."""
-    return F.when(text.isNull() | (text == ""), F.lit(None).cast(kind)).otherwise(text.cast(kind))
+    """Empty or missing text is null; anything else must be a number, or the job fails."""
+    return (F.when(text.isNull() | (text == ""), F.lit(None).cast(kind))
+            .when(text.rlike(NUMBER_PATTERNS[kind]), text.cast(kind))
+            .otherwise(F.raise_error(F.concat(F.lit("not a number: "), text)).cast(kind)))
 
 
 STATION_FIELDS = [("time", "string"), ("station_id", "bigint"), ("district", "bigint"),
@@ -141,13 +165,14 @@ def lanes_column() -> Column:
     """Complete groups of five fields after the 12th, folded into lane records.
 
     A group with blank samples and flag 0 is an unused lane and is dropped; a
-    trailing partial group is ignored.  ``observed`` is flag = 1.
+    trailing partial group is ignored.  ``observed`` is flag = 1, false for a
+    blank flag; a flag that is no number fails the job.
     """
     n_groups = F.floor((F.size("fields") - F.lit(12)) / F.lit(5)).cast("int")
 
     def group(k: Column) -> Column:
         base = k * 5 + 12
-        flag = F.get(F.col("fields"), base + 4)
+        flag = _number(F.get(F.col("fields"), base + 4), "double")
         samples = F.get(F.col("fields"), base)
         return F.struct(samples.alias("s_text"), flag.alias("flag"),
                         _number(samples, "bigint").alias("samples"),
@@ -159,12 +184,12 @@ def lanes_column() -> Column:
 
     groups = F.transform(F.sequence(F.lit(0), n_groups - 1), group)
     kept = F.filter(groups, lambda g: ~F.coalesce(
-        (g["s_text"] == "") & (g["flag"].try_cast("bigint") == 0), F.lit(False)))
+        (g["s_text"] == "") & (g["flag"] == 0), F.lit(False)))
     lanes = F.transform(kept, lambda g: F.struct(
         g["samples"].alias("samples"), g["flow"].alias("flow"),
         g["average_occupancy"].alias("average_occupancy"),
         g["average_speed"].alias("average_speed"),
-        F.coalesce(g["flag"] == "1", F.lit(False)).alias("observed")))
+        F.coalesce(g["flag"] == 1, F.lit(False)).alias("observed")))
     return F.when(n_groups > 0, lanes).otherwise(F.array().cast(f"array<{LANE_DDL}>"))
 
 

@@ -37,11 +37,6 @@ class Network:
     n_segments: int
     n_station_entries: int
     n_weights: int
-    document: DataFrame
-
-    def release(self) -> None:
-        """Drop the cached network document once no more jobs need it."""
-        self.document.unpersist()
 
     def _limit(self) -> int:
         spark = self.segments.sparkSession
@@ -97,8 +92,8 @@ def _document(road_network: DataFrame, version: int) -> DataFrame:
 
 def load_network(road_network: DataFrame, version: int) -> Network:
     """Parse network ``version``; fail unless exactly one document has it."""
-    # The parsed document is tiny and feeds several broadcasts; keep it cached.
-    doc = _document(road_network, version).cache()
+    # Not cached: a session that outlives a network update must read the new document.
+    doc = _document(road_network, version)
     stats = doc.agg(
         F.count(F.lit(1)).alias("docs"),
         F.max(F.size("doc.segments")).alias("segments"),
@@ -134,4 +129,4 @@ def load_network(road_network: DataFrame, version: int) -> Network:
     return Network(version=int(version), segments=segs.drop("station_ids"), stations=stations,
                    model=model, n_segments=int(stats["segments"] or 0),
                    n_station_entries=int(stats["stations"] or 0),
-                   n_weights=int(stats["weights"] or 0), document=doc)
+                   n_weights=int(stats["weights"] or 0))

@@ -2,7 +2,8 @@
 
 Responses are checked against the weather schema under the provider's own
 spellings; one holding any key outside it, at any level, is quarantined with
-reason 'unknown key'.  The rest are renamed onto the schema
+reason 'unknown key', and a body that is no JSON object with 'not an object'.
+The rest are renamed onto the schema
 (``sea_level`` -> ``sea_level_pressure``, ``grnd_level`` ->
 ``ground_level_pressure``, ``1h`` / ``3h`` -> ``last_1h`` / ``last_3h``).
 All of it is JSON functions evaluated in the JVM.
@@ -47,45 +48,41 @@ def _keys(json_text: Column) -> Column:
     return F.coalesce(F.json_object_keys(json_text), F.array().cast("array<string>"))
 
 
-def _prefixer(prefix: str):
-    return lambda k: F.concat(F.lit(prefix), k)
+def _inner_keys(value: Column) -> Column:
+    """Keys of all objects inside a parsed value, however deep."""
+    return F.regexp_extract_all(F.schema_of_variant(value), F.lit("[<,] *(`[^`]+`|[^<>,: `]+):"), F.lit(1))
 
 
-def _scalar_paths() -> list[str]:
-    """JSON paths of every scalar field of the schema (outside ``weather[]``)."""
-    paths = [f"$.{k}" for k in TOP_KEYS if k not in NESTED_KEYS and k != "weather"]
-    for name, keys in NESTED_KEYS.items():
-        paths += [f"$.{name}.{k}" for k in keys]
-    return paths
+def _strange_keys(level: Column, allowed: list[str], prefix: str) -> Column:
+    """Keys of an object outside ``allowed``, and all keys inside the allowed ones.
 
+    ``level`` is an object whose allowed keys hold plain values.  A list is
+    read as its elements; of any other value, all inner keys are strange.
+    """
+    known = F.array(*map(F.lit, allowed))
+
+    def of_object(value: Column) -> Column:
+        fields = F.try_variant_get(value, "$", "map<string,variant>")
+        inside = F.flatten(F.transform(F.map_entries(fields), lambda e: F.when(
+            F.array_contains(known, e["key"]), _inner_keys(e["value"])).otherwise(F.array(e["key"]))))
+        return F.when(fields.isNull(), _inner_keys(value)).otherwise(inside)
 
-def _keys_under(json_text: Column, path: str, label: str) -> Column:
-    """Keys of an object found where the schema expects a scalar, labelled."""
-    keys = _keys(F.get_json_object(json_text, path))
-    return F.transform(keys, _prefixer(label + "."))
+    elements = F.coalesce(F.try_variant_get(level, "$", "array<variant>"), F.array(level))
+    keys = F.flatten(F.transform(elements, lambda e: F.coalesce(of_object(e), F.array().cast("array<string>"))))
+    return F.transform(keys, lambda k: F.concat(F.lit(prefix), F.replace(k, F.lit("`"), F.lit(""))))
 
 
-def unknown_keys(body: Column) -> Column:
+def unknown_keys(top: Column) -> Column:
     """Sorted distinct keys of a response outside the schema, at every level.
 
-    Besides keys missing from each object of the schema, any object placed
-    where the schema has a scalar contributes all of its keys.
+    ``top`` maps the response's own keys to their parsed values.
     """
-    levels = [F.array_except(_keys(body), F.array(*map(F.lit, TOP_KEYS)))]
-    for name, allowed in NESTED_KEYS.items():
-        nested = F.get_json_object(body, f"$.{name}")
-        extra = F.array_except(_keys(nested), F.array(*map(F.lit, allowed)))
-        levels.append(F.transform(extra, _prefixer(name + ".")))
-    entries = F.coalesce(F.from_json(body, "weather ARRAY<STRING>").getField("weather"),
-                         F.array().cast("array<string>"))
-    entry_extra = F.flatten(F.transform(entries, lambda e: F.array_except(
-        _keys(e), F.array(*map(F.lit, WEATHER_ENTRY_KEYS)))))
-    levels.append(F.transform(entry_extra, lambda k: F.concat(F.lit("weather[]."), k)))
-    for path in _scalar_paths():
-        levels.append(_keys_under(body, path, path[2:]))
-    entry_scalars = F.flatten(F.transform(entries, lambda e: F.flatten(F.array(
-        *[_keys(F.get_json_object(e, f"$.{k}")) for k in WEATHER_ENTRY_KEYS]))))
-    levels.append(F.transform(entry_scalars, lambda k: F.concat(F.lit("weather[].*."), k)))
+    plain = [k for k in TOP_KEYS if k not in NESTED_KEYS and k != "weather"]
+    levels = [F.array_except(F.map_keys(top), F.array(*map(F.lit, TOP_KEYS))),
+              F.flatten(F.transform(F.array(*(top[k] for k in plain)), lambda v: F.coalesce(
+                  _inner_keys(v), F.array().cast("array<string>"))))]
+    levels += [_strange_keys(top[name], allowed, f"{name}.")
+               for name, allowed in [*NESTED_KEYS.items(), ("weather", WEATHER_ENTRY_KEYS)]]
     return F.array_sort(F.array_distinct(F.flatten(F.array(*levels))))
 
 
@@ -125,13 +122,16 @@ def conformed_weather(parsed: Column) -> list[Column]:
 
 
 def check_weather(responses: DataFrame) -> DataFrame:
-    """Responses with ``unknown``, ``valid``, ``reason`` and the parsed body ``w``."""
-    unknown = unknown_keys(F.col("body"))
-    return responses.withColumns({
-        "unknown": unknown,
-        "valid": F.size(unknown) == 0,
-        "w": F.from_json("body", PROVIDER_DDL)}).withColumn(
-        "reason", F.when(~F.col("valid"), F.lit("unknown key")))
+    """Responses with ``unknown``, ``valid``, ``reason`` and the parsed body ``w``.
+
+    A body that is no JSON object is invalid, with a reason of its own.
+    """
+    parsed = responses.withColumn("top", F.try_variant_get(
+        F.try_parse_json("body"), "$", "map<string,variant>"))
+    checked = parsed.withColumn("unknown", unknown_keys(F.col("top")))
+    reason = F.when(F.col("top").isNull(), "not an object").when(F.size("unknown") > 0, "unknown key")
+    return checked.withColumns({"reason": reason, "valid": reason.isNull(),
+                                "w": F.from_json("body", PROVIDER_DDL)}).drop("top")
 
 
 def conform_weather(responses: DataFrame) -> DataFrame:

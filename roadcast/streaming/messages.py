@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadcast.functions.vector import narrow
 from roadcast.plans.tables import Tables
-from roadcast.schemas import WEATHER_ARCHIVE, WEATHER_MESSAGE
+from roadcast.schemas import FEATURE_DDL, INCIDENT_DDL, READING_DDL, WEATHER_ARCHIVE, WEATHER_MESSAGE
 from roadcast.session import new_run_dir
 from roadcast.sources.archive import scan_archive
-from roadcast.streaming.runner import read_sink, run_to_parquet, table_stream
+from roadcast.streaming.runner import finish, read_sink, start_to_parquet, table_stream
 
 
 def message_columns(ddl: str) -> list[str]:
@@ -34,53 +34,74 @@ def from_messages(messages: DataFrame, ddl: str) -> DataFrame:
     return messages.select(F.from_json("value", ddl).alias("m")).select("m.*")
 
 
-def publish(stream: DataFrame, ddl: str, topic: str, checkpoint: str) -> None:
-    """Publish a stream of rows to a topic folder as JSON text messages."""
-    q = (to_messages(stream, ddl).writeStream.format("text").outputMode("append")
-         .option("path", topic).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def publish(stream: DataFrame, ddl: str, topic: str, checkpoint: str,
+            available_now: bool = False) -> StreamingQuery:
+    """Start publishing a stream of rows to a topic folder as JSON text messages."""
+    writer = (to_messages(stream, ddl).writeStream.format("text").outputMode("append")
+              .option("path", topic).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def consume(spark: SparkSession, topic: str, ddl: str, sink: str, checkpoint: str) -> str:
-    """Consume a topic folder into message rows at ``sink``."""
-    messages = spark.readStream.text(topic)
-    run_to_parquet(from_messages(messages, ddl), sink, checkpoint)
-    return sink
+def consume(spark: SparkSession, topic: str, ddl: str, sink: str, checkpoint: str,
+            available_now: bool = False) -> StreamingQuery:
+    """Start consuming a topic folder into message rows at ``sink``."""
+    return start_to_parquet(from_messages(spark.readStream.text(topic), ddl), sink, checkpoint,
+                            available_now=available_now)
 
 
 def message_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather archive rows published as messages and consumed back as message rows."""
     out = new_run_dir(spark, "weather-messages")
     weather = table_stream(spark, tables_dir, "weather_observations", WEATHER_ARCHIVE)
-    publish(weather, WEATHER_MESSAGE, f"{out}/topic", f"{out}/_checkpoints/publish")
-    sink = consume(spark, f"{out}/topic", WEATHER_MESSAGE, f"{out}/consumed",
-                   f"{out}/_checkpoints/consume")
-    return read_sink(spark, sink, WEATHER_MESSAGE).select("name", "dt", "id", "visibility",
-                                                          "weather", "coord")
+    finish(publish(weather, WEATHER_MESSAGE, f"{out}/topic", f"{out}/_checkpoints/publish", True))
+    finish(consume(spark, f"{out}/topic", WEATHER_MESSAGE, f"{out}/consumed",
+                   f"{out}/_checkpoints/consume", True))
+    return read_sink(spark, f"{out}/consumed", WEATHER_MESSAGE).select(
+        "name", "dt", "id", "visibility", "weather", "coord")
 
 
-FEATURE_MESSAGE_DDL = ("coefficients ARRAY<FLOAT>, metadata_version BIGINT, timestamp BIGINT, "
-                       "segment_id BIGINT")
+def narrowed(ddl: str) -> str:
+    """The same message schema with 32-bit fractional numbers."""
+    return ddl.replace("DOUBLE", "FLOAT")
 
 
-def backfill(archive: DataFrame, start: int, end: int, topic: str) -> None:
-    """Write archived feature rows published in ``[start, end)`` as messages, in order.
+def backfill(rows: DataFrame, ddl: str, topic: str) -> None:
+    """Write archived rows as messages of schema ``ddl``, in publish-time order.
 
     Rows are range-partitioned and sorted by ``publish_time``, so the message
     files, taken in name order, hold the messages in publish-time order.
     """
-    rows = scan_archive(archive, start, end).withColumn("coefficients", narrow(
-        F.col("coefficients")))
-    ordered = rows.repartitionByRange("publish_time").sortWithinPartitions("publish_time")
-    to_messages(ordered, FEATURE_MESSAGE_DDL).write.mode("errorifexists").text(topic)
+    ordered = (rows.repartitionByRange("publish_time").sortWithinPartitions("publish_time")
+               .select(*(F.col(f.name).cast(f.dataType).alias(f.name)
+                         for f in StructType.fromDDL(ddl).fields)))
+    to_messages(ordered, ddl).write.mode("errorifexists").text(topic)
 
 
 def backfill_stream_job(spark: SparkSession, tables_dir: str, start: int = 1741161600,
                         end: int = 1741248000) -> DataFrame:
     """Feature messages of an archive range, replayed and read back from the topic."""
-    out = new_run_dir(spark, "feature-backfill")
-    backfill(Tables(spark, tables_dir).features, start, end, f"{out}/topic")
-    sink = consume(spark, f"{out}/topic", FEATURE_MESSAGE_DDL, f"{out}/consumed",
-                   f"{out}/_checkpoints/consume")
-    return read_sink(spark, sink, FEATURE_MESSAGE_DDL)
+    out, ddl = new_run_dir(spark, "feature-backfill"), narrowed(FEATURE_DDL)
+    backfill(scan_archive(Tables(spark, tables_dir).features, start, end), ddl, f"{out}/topic")
+    finish(consume(spark, f"{out}/topic", ddl, f"{out}/consumed", f"{out}/_checkpoints/consume", True))
+    return read_sink(spark, f"{out}/consumed", ddl)
+
+
+# Archives that a replay can feed back into their streams, with their messages.
+REPLAYED = {"incident_snapshots": INCIDENT_DDL, "weather_observations": WEATHER_MESSAGE,
+            "detector_readings": READING_DDL}
+
+
+def backfill_feeds(spark: SparkSession, tables_dir: str, archives: tuple[str, ...] = tuple(REPLAYED),
+                   start: int = 1741334400, end: int = 1741676400) -> DataFrame:
+    """Feed what the archives received between two moments back into their streams.
+
+    Each archive gets a topic of its own, written in publish-time order; both
+    ends of the range are open.  Returns every message with its ``source``;
+    grouped by source, that counts the messages of each archive.
+    """
+    out, tables = new_run_dir(spark, "feed-backfill"), Tables(spark, tables_dir)
+    for name in archives:
+        arrived = F.col("publish_time")
+        rows = tables[name].where((arrived > F.lit(start * 1_000_000)) & (arrived < F.lit(end * 1_000_000)))
+        backfill(rows, narrowed(REPLAYED[name]), f"{out}/source={name}")
+    return spark.read.text(out).select("source", F.col("value").alias("message"))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.operators.scoring import predict
 from roadcast.plans.tables import Tables
 from roadcast.schemas import FEATURES_ARCHIVE
 from roadcast.session import new_run_dir
 from roadcast.sources.network import Network, load_network
-from roadcast.streaming.runner import read_sink, run_to_parquet, table_stream
+from roadcast.streaming.runner import finish, read_sink, start_to_parquet, table_stream
 
 PREDICTION_COLUMNS = ["output", "metadata_version", "timestamp", "segment_id"]
 
@@ -28,15 +29,15 @@ def stream_predictions(features: DataFrame, net: Network) -> tuple[DataFrame, Da
 
 
 def run_stream_predictions(features: DataFrame, net: Network, out_dir: str,
-                           available_now: bool = True) -> tuple[str, str]:
-    """Score a feature stream; returns (prediction sink, reject sink)."""
+                           available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start scoring into ``{out_dir}/predictions`` and ``{out_dir}/rejects``.
+
+    Returns both running queries.
+    """
     scored, rejects = stream_predictions(features, net)
-    sink, reject_sink = f"{out_dir}/predictions", f"{out_dir}/rejects"
-    run_to_parquet(scored, sink, f"{out_dir}/_checkpoints/predictions",
-                   available_now=available_now)
-    run_to_parquet(rejects, reject_sink, f"{out_dir}/_checkpoints/rejects",
-                   available_now=available_now)
-    return sink, reject_sink
+    return tuple(start_to_parquet(rows, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}",
+                                  available_now=available_now)
+                 for name, rows in (("predictions", scored), ("rejects", rejects)))
 
 
 def stream_predictions_job(spark: SparkSession, tables_dir: str, version: int = 3) -> DataFrame:
@@ -44,6 +45,6 @@ def stream_predictions_job(spark: SparkSession, tables_dir: str, version: int =
     net = load_network(Tables(spark, tables_dir).network, version)
     out = new_run_dir(spark, "stream-predictions")
     features = table_stream(spark, tables_dir, "feature_archive", FEATURES_ARCHIVE)
-    sink, _ = run_stream_predictions(features, net, out)
-    return read_sink(spark, sink).select(*PREDICTION_COLUMNS).withColumn(
+    finish(*run_stream_predictions(features, net, out, available_now=True))
+    return read_sink(spark, f"{out}/predictions").select(*PREDICTION_COLUMNS).withColumn(
         "output", F.col("output").cast("double"))

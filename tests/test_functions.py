@@ -96,14 +96,13 @@ def test_calendar_slots_pacific(spark):
     assert rows[1][7:].index(1.0) == 3 and sum(rows[1]) == 2.0
 
 
-# Replay clock cases: real start 4000, simulated range 10000 to 20000, speed 2.
-CLOCK = ReplayClock(real_start=4000, sim_start=10000, sim_end=20000, speed=2)
+# A clock that shows an archived hour in twenty minutes: 3 simulated seconds a second.
+CLOCK = ReplayClock(real_start=70_000, sim_start=500, sim_end=4_100, speed=3)
 
 
 @pytest.mark.parametrize("real,simulated,phase", [
-    (2000, 6000, "before"), (3999, 9998, "before"), (4000, 10000, "active"),
-    (4001, 10002, "active"), (6000, 14000, "active"), (8999, 19998, "active"),
-    (9000, 20000, "after"), (10000, 22000, "after"), (12000, 26000, "after"),
+    (69_990, 470, "before"), (70_000, 500, "active"), (70_777, 2_831, "active"),
+    (71_199, 4_097, "active"), (71_200, 4_100, "after"), (71_201, 4_103, "after"),
 ])
 def test_replay_clock(spark, real, simulated, phase):
     df = spark.createDataFrame([(real,)], "r bigint")

@@ -14,7 +14,7 @@ from roadcast.schemas import DETECTOR_FILES, INCIDENT_PAGES, READINGS_ARCHIVE, W
 from roadcast.session import new_run_dir
 from roadcast.sources.detector_files import (DayRequestError, day_labels, elide_defaults,
                                              fold_lanes, publish_micros, read_detector_csv,
-                                             select_daily_files, type_readings)
+                                             select_daily_files, type_readings, typed_readings)
 from roadcast.sources.incident_pages import (conform_incidents, read_incident_pages,
                                              strip_plus_keys)
 from roadcast.sources.sinks import TableNotFound, append_table, create_table
@@ -183,3 +183,63 @@ def test_weather_archive_rows(spark):
     assert rows[0].subscription_name == "weather-archive"
     assert rows[0].publish_time == int(datetime(2025, 3, 11, 7).timestamp()) * 1_000_000
     assert sorted(r.response_id for r in bad.collect()) == [1, 2, 3, 4, 5]
+
+
+def _one_file(spark, text: bytes):
+    return spark.createDataFrame([("district_04_station_5min_2025_03_09.txt.gz", None, gzip.compress(text))],
+                                 "file_name STRING, landed_at TIMESTAMP, content BINARY")
+
+
+def test_lines_end_at_line_feeds_only_and_quotes_hold_commas(spark):
+    text = b'a\rb,1\r\n\n"x, ""y""",,z"\n,"",\n'
+    rows = read_detector_csv(_one_file(spark, text)).orderBy("line_number").collect()
+    assert [(r.line_number, r.fields) for r in rows] == [
+        (1, ["a\rb", "1"]), (3, ['x, "y"', "", 'z"']), (4, ["", "", ""])]
+
+
+# Made-up detector line with one lane; one field at a time is spoilt.
+GOOD_LINE = "03/09/2025 00:00:00,7,4,101,N,ML,.5,10,100,12,0.1,61.5,5,6,.1,60,1".split(",")
+
+
+@pytest.mark.parametrize("place,value", [(1, " 7 "), (7, "1.5"), (11, "1.5d"), (12, "x"), (16, "yes")])
+def test_numbers_are_read_strictly(spark, place, value):
+    fields = [*GOOD_LINE]
+    assert typed_readings(read_detector_csv(_one_file(spark, ",".join(fields).encode()))).first().lanes[0].observed
+    fields[place] = value
+    with pytest.raises(Exception, match="not a number"):
+        typed_readings(read_detector_csv(_one_file(spark, ",".join(fields).encode()))).collect()
+
+
+def _strange(value, schema):
+    """Every key of a parsed body that the nested schema does not have."""
+    if isinstance(value, list):
+        return {k for v in value for k in _strange(v, schema)}
+    if not isinstance(value, dict):
+        return set()
+    found = set()
+    for key, inner in value.items():
+        known = isinstance(schema, dict) and key in schema
+        found |= _strange(inner, schema[key]) if known else {key}
+    return found
+
+
+def test_weather_keys_are_checked_at_every_depth(spark):
+    from roadcast.sources.weather_responses import NESTED_KEYS, TOP_KEYS, WEATHER_ENTRY_KEYS
+    schema = {k: None for k in TOP_KEYS} | {k: dict.fromkeys(v) for k, v in NESTED_KEYS.items()}
+    schema["weather"] = dict.fromkeys(WEATHER_ENTRY_KEYS)
+    bodies = [{"name": "a", "main": {"temp": 1}}, {"new": 1}, {"main": [{"temp": 1, "q": 2}]},
+              {"weather": {"k": 2}}, {"weather": {"id": 2}}, {"visibility": [{"m": 3}]},
+              {"main": {"temp": {"deep": {"er": 1}}}}, {"wind": 7, "rain": None}, {"name": "{\"x\": 1}"}]
+    texts = [json.dumps(b) for b in bodies] + ["{\"dt\": 5", "plain text", "[1]"]
+    rows = conform_weather(spark.createDataFrame([(i, t) for i, t in enumerate(texts)],
+                                                 "response_id bigint, body string")).orderBy("response_id").collect()
+    assert [r.reason for r in rows] == ["unknown key" if _strange(b, schema) else None for b in bodies] + [
+        "not an object"] * 3
+
+
+def test_pages_without_events_are_rejected_with_a_reason(spark):
+    from roadcast.sources.incident_pages import rejected_pages
+    pages = spark.createDataFrame([(1, "\ufeff{\"events\": []}"), (2, "{\"events\": [{\"id"), (3, "busy")],
+                                  "page_id bigint, body string").withColumn("fetched_at", F.current_timestamp())
+    assert sorted((r.page_id, r.reason) for r in rejected_pages(pages).collect()) == [
+        (2, "no events list"), (3, "no events list")]

@@ -101,15 +101,51 @@ def test_to_message_narrows_coordinates(spark, small_dir):
 
 
 def test_backfill_messages_in_order(spark, small_dir):
+    import json
     from roadcast.session import new_run_dir
-    features = Tables(spark, small_dir).features
+    rows = Tables(spark, small_dir).weather.where("publish_time is not null")
     topic = new_run_dir(spark, "topic") + "/messages"
-    messages.backfill(features, 1741161600, 1741248000, topic)
-    files = sorted(f for f in spark.read.text(topic).inputFiles())
-    assert files
-    expected = features.where((F.col("publish_time") >= 1741161600 * 10**6)
-                              & (F.col("publish_time") < 1741248000 * 10**6)).count()
-    assert messages.backfill_stream_job(spark, small_dir).count() == expected
+    messages.backfill(rows, "publish_time BIGINT, name STRING", topic)
+    sent = []
+    for path in sorted(spark.read.text(topic).inputFiles()):
+        with open(path.removeprefix("file:"), encoding="utf-8") as file:
+            sent += [json.loads(line)["publish_time"] for line in file]
+    assert sent == sorted(r.publish_time for r in rows.collect()) and len(sent) > 0
+
+
+def test_backfill_feeds_sends_each_archived_row(spark, odd_dir):
+    sent = {r["source"]: r["count"] for r in messages.backfill_feeds(spark, odd_dir).groupBy("source").count().collect()}
+    for name in messages.REPLAYED:
+        inside = [r for r in rows_of(odd_dir, name) if 1741334400 * 10**6 < r["publish_time"] < 1741676400 * 10**6]
+        assert sent.get(name, 0) == len(inside)
+
+
+def test_congestion_episodes_cover_each_slow_window_once(spark):
+    speeds = {300: 40.0, 600: 30.0, 900: 55.0, 1200: 49.0, 1800: 10.0}
+    rows = [(1, t, v) for t, v in speeds.items()] + [(2, 600, 50.0), (2, 900, 20.0)]
+    found = feature_parts.congestion_episodes(
+        spark.createDataFrame(rows, "segment_id bigint, timestamp bigint, speed double")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (1, 300, 600, 2, 30.0), (1, 1200, 1200, 1, 49.0), (1, 1800, 1800, 1, 10.0), (2, 900, 900, 1, 20.0)]
+
+
+def test_refit_is_as_good_as_a_direct_least_squares_fit(spark, small_dir):
+    import numpy as np
+    from roadcast.plans import refit
+    weights = np.array([r.weight for r in refit.refit_speed_model(spark, small_dir).orderBy("slot").collect()])
+    pairs = refit.training_pairs(Tables(spark, small_dir).features, 3, 900).collect()
+    x, y = np.array([r.inputs for r in pairs]), np.array([r.target for r in pairs])
+    best = np.linalg.lstsq(x, y, rcond=None)[0]
+    assert np.isfinite(weights).all() and len(weights) == 55
+    assert np.mean((x @ weights - y) ** 2) <= 1.01 * np.mean((x @ best - y) ** 2) + 0.01
+
+
+def test_landed_day_predictions_use_each_feed(spark, small_dir):
+    from roadcast.plans import landed_day
+    found = landed_day.predict_landed_day(spark, small_dir)
+    keys = [(r.segment_id, r.timestamp) for r in found.collect() if r.output is not None]
+    assert len(keys) == len(set(keys)) == found.count() > 0
+    assert all(1741676400 <= t < 1741762800 for _, t in keys)
 
 
 def test_message_round_trip(spark, odd_dir):
