@@ -119,7 +119,7 @@ def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
         rows, buckets = gram_buckets(whole[start:stop])
         n = stop - start
         likely = np.stack([np.bincount(rows, row[buckets], n) for row in model.log_prob], axis=1)
-        likely += model.log_prior
+        likely = likely + model.log_prior
         best = likely.argmax(axis=1)
         posterior = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
         for i in np.flatnonzero(np.bincount(rows, minlength=n)):

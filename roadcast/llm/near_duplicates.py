@@ -204,7 +204,7 @@ def group_documents(docs: DataFrame, size: int = 2) -> DataFrame:
     found = groups.join(smallest, "group").select("class", "component_id")
     return (sketched.join(found, "class", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
+                    F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("component_id")).alias("component_id"))
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
