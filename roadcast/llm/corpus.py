@@ -31,6 +31,14 @@ def in_sample(doc_id: Column, total: Column, wanted: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(HASH_RANGE)) < share
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if a count proves it small.
+
+    A larger one is left as it is and meets the other side in a shuffled join.
+    """
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
 def slices(texts: Sequence[str], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Consecutive (start, stop) ranges of about ``characters`` each.
 

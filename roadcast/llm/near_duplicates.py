@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from roadcast.llm.components import connected_components
-from roadcast.llm.corpus import read_table
+from roadcast.llm.corpus import broadcast_if_small, read_table
 from roadcast.session import work_dir
 
 SKETCH = 64
@@ -107,7 +107,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def link_classes(classes: DataFrame, docs: DataFrame, size: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes of similar documents."""
     lists = classes.select("class", "sketch").mapInArrow(_listed, "class long, key long")
-    heads = lists.groupBy("key").agg(F.min("class").alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = lists.groupBy("key").agg(F.min("class").alias("head"))
     candidates = lists.join(heads, "key").where(F.col("class") != F.col("head")).select("head", "class")
     regions = connected_components(candidates).select(
         F.col("node").alias("class"), F.col("component").alias("region"))
@@ -134,7 +134,8 @@ def link_regions(regions: DataFrame, classes: DataFrame, docs: DataFrame, size:
              .select("region", "place", "class", "doc_id", "text_hash", "block",
                      (F.col("band") < F.col("place")).alias("guest"),
                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
+        broadcast_if_small(here.select("doc_id", "text_hash")), ["doc_id", "text_hash"], "left_semi")
     return (texts.join(dealt, ["doc_id", "text_hash"]).groupBy("region", "place", "low", "high")
             .applyInArrow(_linked_blocks(size), "a long, b long"))
 
@@ -213,8 +214,8 @@ def drop_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest id."""
     found = group_documents(docs, size)
     found = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).checkpoint()
-    left = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = found.where("kept and n > 1").select("doc_id")
+    left = docs.join(broadcast_if_small(found.where("not kept").select("doc_id")), "doc_id", "left_anti")
+    repeated = broadcast_if_small(found.where("kept and n > 1").select("doc_id"))
     return left.join(repeated, "doc_id", "left_anti").unionByName(
         left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
