@@ -39,7 +39,6 @@ SPEED_BANDS = [(30.0, "under_30"), (40.0, "30_40"), (50.0, "40_50"), (60.0, "50_
 TOP_SPEED_BAND = "60_plus"
 
 # Feature vector layout: 7 incident, 1 speed, 16 weather, 7 weekday, 24 hour slots.
-N_FEATURES = 55
 SPEED_SLOT = 7
 SCORE_SLOT = 6
 

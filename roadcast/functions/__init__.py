@@ -6,8 +6,8 @@ from roadcast.functions.geo import geodesic_miles
 from roadcast.functions.replay import ReplayClock
 from roadcast.functions.time import (calendar_slots, iso_epoch, micros_to_seconds,
                                      reading_epoch)
-from roadcast.functions.vector import dot, narrow, slot
+from roadcast.functions.vector import dot
 
 __all__ = ["calendar_slots", "dot", "geodesic_miles", "incident_type_one_hot", "iso_epoch",
-           "micros_to_seconds", "narrow", "one_hot", "reading_epoch", "ReplayClock",
-           "severity_weight", "slot", "speed_band", "weather_one_hot"]
+           "micros_to_seconds", "one_hot", "reading_epoch", "ReplayClock",
+           "severity_weight", "speed_band", "weather_one_hot"]

@@ -11,13 +11,3 @@ def dot(x: Column, w: Column) -> Column:
     products = F.zip_with(x, w, lambda a, b: a * b)
     total = F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
     return F.when(F.size(x) == F.size(w), total)
-
-
-def slot(vector: Column, index: int) -> Column:
-    """Zero-based element of an array column, null when out of range."""
-    return F.get(vector, index)
-
-
-def narrow(vector: Column) -> Column:
-    """Array of doubles narrowed to 32-bit floats (nearest)."""
-    return F.transform(vector, lambda v: v.cast("float"))

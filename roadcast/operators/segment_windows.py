@@ -43,9 +43,6 @@ INCIDENT_T = "struct<score:double,event_type:string>"
 
 TAGGED = ["feed", "station_id", "name", "segment_id", "window", "reading", "weather",
           "incident"]
-# Columns of the per-station table, after the fan-out to segments.
-STATIONS = ["segment_id", "window", "feed", "station_id", "weight", "n", "reading", "weather",
-            "incident"]
 
 
 def _null(ddl: str) -> Column:

@@ -62,12 +62,8 @@ def to_message(archive: DataFrame, message_ddl: str) -> DataFrame:
 
 def to_message_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident archive rows as incident messages, coordinates narrowed to 32-bit floats."""
-    msg = to_message(Tables(spark, tables_dir).incidents, INCIDENT_MESSAGE)
-    point = F.struct(F.transform("geography_point.coordinates", lambda v: v.cast("float"))
-                     .alias("coordinates"), F.col("geography_point.type").alias("type"))
-    return msg.select("id", "event_type", "severity", "created", "updated", "headline",
-                      F.when(F.col("geography_point").isNotNull(), point)
-                      .alias("geography_point"), "source_id")
+    return to_message(Tables(spark, tables_dir).incidents, INCIDENT_MESSAGE).select(
+        "id", "event_type", "severity", "created", "updated", "headline", "geography_point", "source_id")
 
 
 ARCHIVE_TABLES = ["detector_readings", "detector_files", "incident_snapshots", "incident_pages",

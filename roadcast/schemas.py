@@ -78,13 +78,12 @@ WEATHER_RESPONSES_DDL = ("response_id BIGINT, segment_id BIGINT, requested_at TI
 
 
 READINGS_ARCHIVE = f"{READING_DDL}, {ENVELOPE_DDL}"
-INCIDENT_MESSAGE = INCIDENT_DDL
+# Messages carry coordinates as 32-bit numbers.
+INCIDENT_MESSAGE = INCIDENT_DDL.replace("coordinates: ARRAY<DOUBLE>", "coordinates: ARRAY<FLOAT>")
 INCIDENTS_ARCHIVE = f"{INCIDENT_DDL}, {ENVELOPE_DDL}"
 WEATHER_MESSAGE = WEATHER_DDL
 WEATHER_ARCHIVE = f"{WEATHER_DDL}, {ENVELOPE_DDL}"
-FEATURE_MESSAGE = FEATURE_DDL
 FEATURES_ARCHIVE = f"{FEATURE_DDL}, {ENVELOPE_DDL}"
-PREDICTION_MESSAGE = PREDICTION_DDL
 PREDICTIONS_ARCHIVE = f"{PREDICTION_DDL}, {ENVELOPE_DDL}"
 NETWORK_TABLE = NETWORK_TABLE_DDL
 NETWORK_DOC = NETWORK_DOC_DDL
