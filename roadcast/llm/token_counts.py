@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.llm.byte_bpe import SPLIT_PATTERN, default_vocabulary, load_vocabulary, parse_ranks
 from roadcast.llm.corpus import read_table
 
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 19
 REMEMBERED_LENGTH = 64
 
 
