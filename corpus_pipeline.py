@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.llm import language_id, near_duplicates, packing, quality_classifier, secret_scan
-from roadcast.llm.byte_bpe import default_vocabulary, load_vocabulary
+from roadcast.llm.byte_bpe import default_vocabulary, encoded_lengths, load_vocabulary
 from roadcast.llm.corpus import read_table
-from roadcast.llm.token_counts import count_tokens
 from roadcast.session import new_run_dir
 
 LEAST_QUALITY = 0.5
@@ -47,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in a training sequence."""
     vocabulary = load_vocabulary(spark, default_vocabulary())
-    return packing.pack_documents(count_tokens(docs, vocabulary))
+    return packing.pack_documents(encoded_lengths(docs, vocabulary))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -35,6 +36,7 @@ from roadcast.llm.corpus import read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
                  .replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 REMEMBERED_PIECES = 1 << 17
+REMEMBERED_COUNTS = 1 << 19
 REMEMBERED_LENGTH = 64
 
 
@@ -54,6 +56,7 @@ class BytePairEncoder:
         self.may_follow: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.known_before: dict[str, bytes] = {}
+        self.known_lengths: dict[str, int] = {}
         self.halves: dict[int, tuple[int, int]] = {}    # the two tokens merged last
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
@@ -155,6 +158,20 @@ class BytePairEncoder:
         """Token ids as little-endian unsigned 32-bit integers."""
         return b"".join(map(self._packed, self.pieces_of(text)))
 
+    def count(self, text: str) -> int:
+        """Number of token ids that ``encode`` gives."""
+        total = 0
+        for piece, times in Counter(self.pieces_of(text)).items():
+            found = self.known_lengths.get(piece)
+            if found is None:
+                found = len(self.encode_piece(piece.encode("utf-8", "surrogatepass")))
+                if len(piece) <= REMEMBERED_LENGTH:
+                    if len(self.known_lengths) >= REMEMBERED_COUNTS:
+                        self.known_lengths.clear()
+                    self.known_lengths[piece] = found
+            total += times * found
+        return total
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -178,6 +195,19 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast[bytes]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
+def encoded_lengths(docs: DataFrame, vocabulary: Broadcast[bytes]) -> DataFrame:
+    """``doc_id`` and ``n_tokens``, the number of ids that ``encode_texts`` gives each text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(vocabulary.value)
+        for batch in batches:
+            found = [coder.count(t.as_py() or "") for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(found, pa.int64())],
+                                             names=["doc_id", "n_tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
+
+
 def token_bytes(ids: Column, vocabulary: Broadcast[bytes]) -> Column:
     """The bytes that packed token ids stand for."""
 

@@ -24,9 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm.byte_bpe import default_vocabulary, load_vocabulary
+from roadcast.llm.byte_bpe import default_vocabulary, encoded_lengths, load_vocabulary
 from roadcast.llm.corpus import read_table
-from roadcast.llm.token_counts import count_tokens
 from roadcast.session import work_dir
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -114,6 +113,6 @@ def pack_documents(lengths: DataFrame, permitted: Sequence[int] = SEQUENCE_LENGT
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Training sequence of every document, by its number of tokens."""
+    """Training sequence of every document, by the number of ids that the encoder gives it."""
     vocabulary = load_vocabulary(spark, vocabulary_path or default_vocabulary())
-    return pack_documents(count_tokens(read_table(spark, tables_dir, "documents"), vocabulary))
+    return pack_documents(encoded_lengths(read_table(spark, tables_dir, "documents"), vocabulary))
