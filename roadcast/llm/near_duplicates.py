@@ -8,8 +8,9 @@ Documents with equal sets form one class, and only classes are compared:
    common phrase would list half the corpus, so each list is keyed by four
    retained hashes, drawn in ``LISTS`` different orders.  A pair with the least
    accepted similarity shares such a list with a probability above 0.9999.
-2. Classes that lists connect form a region.  Within it, the overlap of two
-   sketches estimates the similarity of their sets and rules out most pairs.
+2. Classes that lists connect form a region.  Within it, the hashes that two
+   sketches share bound the estimated similarity of their sets, the part of the
+   smallest ``SKETCH`` hashes of the union that is in both, and rule out most pairs.
 3. The full sets of the two texts decide about the others.
 
 Defined results: texts without words have no shingles and no links; one word
@@ -166,7 +167,8 @@ def _linked_blocks(size: int):
         np.fill_diagonal(allowed, False)
         kept = np.minimum([len(s) for s in sets], SKETCH)
         retained = _overlaps([s[:SKETCH] for s in sets])
-        allowed &= retained >= LEAST_ESTIMATE * (kept[:, None] + kept - retained)
+        # the smallest hashes of the union that both sets hold are among the retained ones
+        allowed &= retained >= LEAST_ESTIMATE * np.minimum(kept[:, None] + kept - retained, SKETCH)
         some = np.flatnonzero(allowed.any(axis=1))
         if not len(some):
             return pa.table({"a": names[:0], "b": names[:0]})
