@@ -4,10 +4,11 @@ Every document becomes a set of two-word shingles.  One hash function orders
 all shingles, and the smallest ``SKETCH`` hashes of a set are its sketch.
 Documents with equal sets form one class, and only classes are compared:
 
-1. Inverted lists over retained hashes find candidates.  A single hash of a
-   common phrase would list half the corpus, so each list is keyed by four
-   retained hashes, drawn in ``LISTS`` different orders.  A pair with the least
-   accepted similarity shares such a list with a probability above 0.9999.
+1. Inverted lists over hashes find candidates.  A single hash of a common phrase
+   would list half the corpus, so each list is keyed by the first four hashes of
+   the whole set in one of ``LISTS`` different orders.  A pair with the least
+   accepted similarity shares such a list with a probability above 0.999999,
+   also when one text contains the other.
 2. Classes that lists connect form a region.  Within it, the hashes that two
    sketches share bound the estimated similarity of their sets, the part of the
    smallest ``SKETCH`` hashes of the union that is in both, and rule out most pairs.
@@ -37,6 +38,7 @@ LISTS = 40
 HASHES_PER_LIST = 4
 LEAST_PERCENT = 80
 BLOCK = 500
+SLICE = 4096                # hashes put in order at a time
 LEAST_ESTIMATE = 0.5        # over five standard errors of the estimate below the limit
 
 _ORDERS = np.random.default_rng(17).integers(1, 1 << 63, LISTS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,12 +63,15 @@ def shingles(text: str | None, size: int = 2) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def list_keys(sketch: np.ndarray) -> np.ndarray:
-    """One key per order: the first few retained hashes in that order."""
-    orders = _mix(sketch[None, :] * _ORDERS[:, None])
-    if len(sketch) > HASHES_PER_LIST:
-        orders = np.partition(orders, HASHES_PER_LIST - 1, axis=1)[:, :HASHES_PER_LIST]
-    return (_mix(orders).sum(axis=1, dtype=np.uint64) ^ _ORDERS).view(np.int64)
+def list_keys(hashes: np.ndarray) -> np.ndarray:
+    """One key per order: the first few hashes of a set in that order."""
+    first = np.empty((LISTS, 0), np.uint64)
+    for start in range(0, len(hashes), SLICE):
+        orders = _mix(hashes[None, start:start + SLICE] * _ORDERS[:, None])
+        first = np.concatenate([first, orders], axis=1) if start else orders
+        if first.shape[1] > HASHES_PER_LIST:
+            first = np.partition(first, HASHES_PER_LIST - 1, axis=1)[:, :HASHES_PER_LIST]
+    return (_mix(first).sum(axis=1, dtype=np.uint64) ^ _ORDERS).view(np.int64)
 
 
 def small_set_keys(hashes: np.ndarray) -> np.ndarray:
@@ -78,7 +83,7 @@ def small_set_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, size: int = 2) -> DataFrame:
-    """Number of shingles, a hash of the whole set and the sketch of each text."""
+    """Number of shingles, a hash of the whole set and the list keys of each text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,19 +92,16 @@ def sketch_documents(docs: DataFrame, size: int = 2) -> DataFrame:
                 [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)),
-                 pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())],
-                names=["doc_id", "text_hash", "n_shingles", "class", "sketch"])
+                 pa.array([np.append(list_keys(s), small_set_keys(s)).tobytes() for s in sets], pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "class", "keys"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        sketch, "doc_id long, text_hash long, n_shingles long, class long, sketch binary")
+        sketch, "doc_id long, text_hash long, n_shingles long, class long, keys binary")
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = []
-        for packed in batch.column("sketch"):
-            hashes = np.frombuffer(packed.as_py(), np.uint64)
-            keys.append(np.unique(np.concatenate([list_keys(hashes), small_set_keys(hashes)])))
+        keys = [np.unique(np.frombuffer(packed.as_py(), np.int64)) for packed in batch.column("keys")]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(batch.column("class").to_numpy(), [len(k) for k in keys])),
              pa.array(np.concatenate([np.empty(0, np.int64), *keys]))], names=["class", "key"])
@@ -107,7 +109,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def link_classes(classes: DataFrame, docs: DataFrame, size: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes of similar documents."""
-    lists = classes.select("class", "sketch").mapInArrow(_listed, "class long, key long")
+    lists = classes.select("class", "keys").mapInArrow(_listed, "class long, key long")
     heads = lists.groupBy("key").agg(F.min("class").alias("head"))
     candidates = lists.join(heads, "key").where(F.col("class") != F.col("head")).select("head", "class")
     regions = connected_components(candidates).select(
@@ -196,8 +198,8 @@ def group_documents(docs: DataFrame, size: int = 2) -> DataFrame:
     sketched = sketch_documents(docs, size).checkpoint()
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("class").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("sketch").alias("sketch"),
-        F.first("n_shingles").alias("n_shingles")).select("class", "first.*", "sketch", "n_shingles").checkpoint()
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("keys").alias("keys"),
+        F.first("n_shingles").alias("n_shingles")).select("class", "first.*", "keys", "n_shingles").checkpoint()
     same_id = filled.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
     links = link_classes(classes, docs, size).union(
         filled.join(same_id, "doc_id").select("a", F.col("class").alias("b")))
