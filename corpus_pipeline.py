@@ -26,7 +26,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the languages of the labelled ones."""
+    """Drop documents without letters, whose language cannot be told.
+
+    Any other text counts as the most similar labelled language, so texts in
+    languages without labelled documents are kept.
+    """
     model = language_id.train(docs)
     found = language_id.identify(spark, F.col("text"), model)
     return docs.where(found["lang_pred"] != language_id.UNKNOWN)
