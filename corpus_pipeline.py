@@ -62,9 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the packed sequences."""
-    folder = new_run_dir(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All stages over the documents of a folder; returns the packed sequences.
+
+    Each stage is written to its own new folder below ``out_dir``, by default a
+    fresh one.  Token offsets in the result belong to the redacted texts in
+    ``{out_dir}/secrets``, not to those of the original documents.
+    """
+    folder = out_dir or new_run_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
