@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,14 +33,32 @@ from pyspark.sql import functions as F
 
 from roadcast.llm.corpus import read_table
 
-#: Contractions, letters, numbers and other signs with one leading space, white space.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-                 .replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+
+def split_pattern(letters: str, numbers: str, spaces: str) -> str:
+    """Contractions, letters, numbers and other signs with one leading space, white space."""
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+            rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+SPLIT_PATTERN = split_pattern(r"\p{L}", r"\p{N}", r"\p{White_Space}")
+_any_pieces = regex.compile(SPLIT_PATTERN).findall
+#: The same classes within Latin-1, where the standard library is over twice as fast.
+_latin_pieces = re.compile(split_pattern("A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\x09-\x0D\x20\x85\xA0")).findall
 REMEMBERED_PIECES = 1 << 17
-REMEMBERED_COUNTS = 1 << 19
+REMEMBERED_COUNTS = 1 << 18
+REMEMBERED_PAIRS = 1 << 18
 REMEMBERED_LENGTH = 64
 
 
+def split_text(text: str) -> list[str]:
+    """The pieces of a text that are encoded separately."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return _any_pieces(text)
+    return _latin_pieces(text)
+
+
 def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
     """Token bytes and ranks in the content of a ``.tiktoken`` file."""
     return {base64.b64decode(token): int(rank)
@@ -49,14 +68,14 @@ def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
 class BytePairEncoder:
     """Encodes and decodes texts by a table of ranked byte sequences."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pieces_of = regex.compile(pattern).findall
-        self.may_follow: dict[tuple[int, int], bool] = {}
+        self.may_follow: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.known_before: dict[str, bytes] = {}
         self.known_lengths: dict[str, int] = {}
+        self.lengths_before: dict[str, int] = {}
         self.halves: dict[int, tuple[int, int]] = {}    # the two tokens merged last
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
@@ -97,8 +116,7 @@ class BytePairEncoder:
         stay apart if, at some moment, the two parts then at the seam could
         merge before either of them takes part in its own next merge.
         """
-        pair, next_left, next_right = (left, right), np.inf, np.inf
-        found = self.may_follow.get(pair)
+        pair, next_left, next_right, found = left << 32 | right, np.inf, np.inf, None
         while found is None:
             joined = self.ranks.get(self.tokens[left] + self.tokens[right])
             # between equal ranks the leftmost merge goes first
@@ -110,6 +128,8 @@ class BytePairEncoder:
                 next_left, left = left, self.halves[left][1]
             else:
                 next_right, right = right, self.halves[right][0]
+        if len(self.may_follow) >= REMEMBERED_PAIRS:
+            self.may_follow.clear()
         self.may_follow[pair] = found
         return found
 
@@ -122,17 +142,22 @@ class BytePairEncoder:
             longest[end - length + 1] = rank        # longer tokens from here come later
         ids: list[int] = []
         at, rank, given_up = 0, longest[0], set()
+        sizes, shorter, known_to_follow = self.sizes, self.shorter, self.may_follow.get
         while True:
             while rank is not None:
-                end = at + self.sizes[rank]
-                if end not in given_up and (not ids or self._compatible(ids[-1], rank)):
-                    break
-                rank = self.shorter[rank]
+                end = at + sizes[rank]
+                if end not in given_up:
+                    if not ids:
+                        break
+                    fits = known_to_follow(ids[-1] << 32 | rank)
+                    if fits or fits is None and self._compatible(ids[-1], rank):
+                        break
+                rank = shorter[rank]
             if rank is None:                        # no token fits behind the last one
                 given_up.add(at)
                 rank = ids.pop()
-                at -= self.sizes[rank]
-                rank = self.shorter[rank]
+                at -= sizes[rank]
+                rank = shorter[rank]
                 continue
             ids.append(rank)
             at = end
@@ -156,18 +181,20 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._packed, self.pieces_of(text)))
+        return b"".join(map(self._packed, split_text(text)))
 
     def count(self, text: str) -> int:
         """Number of token ids that ``encode`` gives."""
         total = 0
-        for piece, times in Counter(self.pieces_of(text)).items():
+        for piece, times in Counter(split_text(text)).items():
             found = self.known_lengths.get(piece)
             if found is None:
-                found = len(self.encode_piece(piece.encode("utf-8", "surrogatepass")))
+                found = self.lengths_before.get(piece)
+                if found is None:
+                    found = len(self.encode_piece(piece.encode("utf-8", "surrogatepass")))
                 if len(piece) <= REMEMBERED_LENGTH:
                     if len(self.known_lengths) >= REMEMBERED_COUNTS:
-                        self.known_lengths.clear()
+                        self.lengths_before, self.known_lengths = self.known_lengths, {}
                     self.known_lengths[piece] = found
             total += times * found
         return total
