@@ -86,7 +86,9 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     """
     work_dir(docs.sparkSession)
     candidates = find_candidates(docs, repository, owner).checkpoint()
-    judged = (candidates.join(count_owners(candidates), "value", "left")
+    valued = candidates.where("value is not null")      # most rows have no candidate
+    judged = (valued.join(count_owners(valued), "value", "left")
+              .unionByName(candidates.where("value is null"), allowMissingColumns=True)
               .withColumn("live", F.col("n_owners") <= MOST_LIVE_OWNERS))
     reported = F.col("counts") & ((F.col("kind") < KINDS.index("opaque")) | F.col("live"))
     spans = F.collect_list(F.when(reported, F.struct(
@@ -105,9 +107,11 @@ def redact_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFr
              .dropDuplicates(["doc_id", "text_hash"])
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("found").alias("_found")))
 
+    text = F.col("doc.text")
+
     def cut(done: Column, span: Column) -> Column:
         mark = F.when(span["live"], "[SECRET]").otherwise("[EXAMPLE]")
-        before = F.substring(F.col("text"), done["end"] + 1, span["start"] - done["end"])
+        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
         return F.struct(
             F.greatest(done["end"], span["end"]).alias("end"),
             F.when(span["start"] < done["end"], done["parts"])
@@ -115,10 +119,12 @@ def redact_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFr
 
     start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
     redacted = F.aggregate("_found", start, cut, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(F.col("text"), done["end"] + 1, F.length("text"))))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")
-    return joined.select(*(F.when(F.col("_found").isNull(), F.col("text")).otherwise(redacted).alias("text")
-                           if c == "text" else docs[c] for c in docs.columns))
+        F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text))))
+    # one column for the whole row: its names cannot clash with those of the spans
+    rows = docs.select(F.struct("*").alias("doc"))
+    joined = rows.join(found, F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    return joined.select(F.when(F.col("_found").isNull(), F.col("doc")).otherwise(
+        F.col("doc").withField("text", redacted)).alias("doc")).select("doc.*")
 
 
 def _written(spans: Column) -> Column:
