@@ -38,6 +38,7 @@ LISTS = 40
 HASHES_PER_LIST = 4
 LEAST_PERCENT = 80
 BLOCK = 500
+HAS_CLASS = "n_shingles > 0 and doc_id is not null"
 SLICE = 4096                # hashes put in order at a time
 LEAST_ESTIMATE = 0.5        # over five standard errors of the estimate below the limit
 
@@ -189,39 +190,61 @@ def _linked_blocks(size: int):
     return link
 
 
+def _similar_classes(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketched rows, their classes, and links between similar classes."""
+    work_dir(docs.sparkSession)
+    sketched = sketch_documents(docs, size).checkpoint()
+    classes = sketched.where(HAS_CLASS).groupBy("class").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("keys").alias("keys"),
+        F.first("n_shingles").alias("n_shingles")).select("class", "first.*", "keys", "n_shingles").checkpoint()
+    return sketched, classes, link_classes(classes, docs, size)
+
+
+def _grouped(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with the ``group`` that links put them in."""
+    return (classes.join(connected_components(links), F.col("class") == F.col("node"), "left")
+            .select("class", "doc_id", "text_hash", F.coalesce("component", "class").alias("group")))
+
+
 def group_documents(docs: DataFrame, size: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
     ``component_id`` is the smallest id that is reachable over links.
     """
-    work_dir(docs.sparkSession)
-    sketched = sketch_documents(docs, size).checkpoint()
-    filled = sketched.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("class").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("keys").alias("keys"),
-        F.first("n_shingles").alias("n_shingles")).select("class", "first.*", "keys", "n_shingles").checkpoint()
+    sketched, classes, links = _similar_classes(docs, size)
+    filled = sketched.where(HAS_CLASS)
     same_id = filled.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
-    links = link_classes(classes, docs, size).union(
-        filled.join(same_id, "doc_id").select("a", F.col("class").alias("b")))
-    groups = (classes.join(connected_components(links), F.col("class") == F.col("node"), "left")
-              .select("class", "doc_id", F.coalesce("component", "class").alias("group")))
+    groups = _grouped(classes, links.union(filled.join(same_id, "doc_id").select("a", F.col("class").alias("b"))))
     smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     found = groups.join(smallest, "group").select("class", "component_id")
     return (sketched.join(found, "class", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("component_id")).alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(F.expr(HAS_CLASS), F.col("component_id")).alias("component_id"))
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def drop_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
-    """One row of each group of near-duplicates: that with the smallest id."""
-    found = group_documents(docs, size)
-    found = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).checkpoint()
-    left = docs.join(broadcast_if_small(found.where("not kept").select("doc_id")), "doc_id", "left_anti")
-    repeated = broadcast_if_small(found.where("kept and n > 1").select("doc_id"))
-    return left.join(repeated, "doc_id", "left_anti").unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """One row of each group of near-duplicate texts: that with the smallest id.
+
+    Only texts count: different ones that share an id stay, and so do texts
+    without words and rows without an id.
+    """
+    sketched, classes, links = _similar_classes(docs, size)
+    groups = _grouped(classes, links).withColumn("first", F.struct("doc_id", "text_hash"))
+    chosen = groups.join(groups.groupBy("group").agg(F.min("first").alias("chosen")), "group").select("class", "chosen")
+    found = (sketched.where(HAS_CLASS).join(chosen, "class")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+             .agg(F.max(F.struct("doc_id", "text_hash") == F.col("chosen")).alias("kept"), F.count("*").alias("n"))
+             .checkpoint())
+
+    def among(texts: DataFrame):
+        return (docs["doc_id"] == texts["_id"]) & (F.xxhash64(docs["text"]) == texts["_hash"])
+
+    dropped = broadcast_if_small(found.where("not kept").select("_id", "_hash"))
+    repeated = broadcast_if_small(found.where("kept and n > 1").select("_id", "_hash"))
+    left = docs.join(dropped, among(dropped), "left_anti")
+    return left.join(repeated, among(repeated), "left_anti").unionByName(
+        left.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
