@@ -212,6 +212,13 @@ def with_local_date(features: DataFrame, zone: str = PACIFIC) -> DataFrame:
     return features.withColumn("local_date", F.to_date(local_wall_clock("timestamp", zone)))
 
 
+def new_feature_table(features: DataFrame, zone: str = PACIFIC) -> str:
+    """Write feature rows as a new table partitioned by ``local_date``; returns its path."""
+    path = f"{new_run_dir(features.sparkSession, 'features')}/features"
+    with_local_date(features, zone).write.partitionBy("local_date").parquet(path)
+    return path
+
+
 # --- jobs over a folder of archive tables -------------------------------------------------
 # The default run covers the archive span, 2025-03-07 00:00 to 2025-03-11 00:00 Pacific.
 ARCHIVE_START = 1741334400
@@ -242,15 +249,16 @@ def daily_segment_features_job(spark, tables_dir: str, as_of: str = "2025-03-10"
                                rejects_path: str | None = None) -> DataFrame:
     """The scheduled run: the local day before yesterday relative to ``as_of``.
 
-    With ``output_table`` (partitioned by ``local_date``) the day is written
-    there; a rerun replaces that day's rows unless ``replace_day`` is false.
+    The day is written to ``output_table`` (partitioned by ``local_date``), by
+    default a new one below the session's working folder; a rerun replaces that
+    day's rows unless ``replace_day`` is false.
     """
     t = Tables(spark, tables_dir)
     run = daily_run(as_of, version)
     result = segment_features(t.network, run, t.readings, t.incidents, t.weather)
-    if output_table:
-        write_feature_run(result, run, output_table, rejects_path=rejects_path,
-                          replace_day=replace_day)
+    if output_table is None:
+        return spark.read.parquet(new_feature_table(result.features)).select(*result.features.columns)
+    write_feature_run(result, run, output_table, rejects_path=rejects_path, replace_day=replace_day)
     return result.features
 
 
