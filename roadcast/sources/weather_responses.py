@@ -11,6 +11,8 @@ All of it is JSON functions evaluated in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,17 +123,23 @@ def conformed_weather(parsed: Column) -> list[Column]:
         parsed["name"].alias("name"), parsed["cod"].alias("cod")]
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, wherever the optimizer moves it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def check_weather(responses: DataFrame) -> DataFrame:
     """Responses with ``unknown``, ``valid``, ``reason`` and the parsed body ``w``.
 
     A body that is no JSON object is invalid, with a reason of its own.
     """
-    parsed = responses.withColumn("top", F.try_variant_get(
-        F.try_parse_json("body"), "$", "map<string,variant>"))
-    checked = parsed.withColumn("unknown", unknown_keys(F.col("top")))
-    reason = F.when(F.col("top").isNull(), "not an object").when(F.size("unknown") > 0, "unknown key")
-    return checked.withColumns({"reason": reason, "valid": reason.isNull(),
-                                "w": F.from_json("body", PROVIDER_DDL)}).drop("top")
+    top = F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
+    check = _bound(top, lambda fields: _bound(unknown_keys(fields), lambda unknown: F.struct(
+        unknown.alias("unknown"),
+        F.when(fields.isNull(), "not an object").when(F.size(unknown) > 0, "unknown key").alias("reason"))))
+    checked = responses.withColumns({"check": check, "w": F.from_json("body", PROVIDER_DDL)})
+    return checked.withColumns({"unknown": F.col("check.unknown"), "reason": F.col("check.reason"),
+                                "valid": F.col("check.reason").isNull()}).drop("check")
 
 
 def conform_weather(responses: DataFrame) -> DataFrame:

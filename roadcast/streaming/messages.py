@@ -8,7 +8,9 @@ message schema, checkpointed so a restart neither loses nor repeats one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +21,9 @@ from roadcast.session import new_run_dir
 from roadcast.sources.archive import scan_archive
 from roadcast.streaming.runner import finish, read_sink, start_to_parquet, table_stream
 
+log = logging.getLogger(__name__)
+REPORT, REPORT_DDL = "_report", "source STRING, messages BIGINT"     # readers of the topics skip it
+
 
 def message_columns(ddl: str) -> list[str]:
     return [f.name for f in StructType.fromDDL(ddl).fields]
@@ -65,16 +70,20 @@ def narrowed(ddl: str) -> str:
     return ddl.replace("DOUBLE", "FLOAT")
 
 
-def backfill(rows: DataFrame, ddl: str, topic: str) -> None:
+def backfill(rows: DataFrame, ddl: str, topic: str) -> int:
     """Write archived rows as messages of schema ``ddl``, in publish-time order.
 
     Rows are range-partitioned and sorted by ``publish_time``, so the message
     files, taken in name order, hold the messages in publish-time order.
+    Returns the number of messages, counted while they are written.
     """
     ordered = (rows.repartitionByRange("publish_time").sortWithinPartitions("publish_time")
                .select(*(F.col(f.name).cast(f.dataType).alias(f.name)
                          for f in StructType.fromDDL(ddl).fields)))
-    to_messages(ordered, ddl).write.mode("errorifexists").text(topic)
+    written = Observation()
+    (to_messages(ordered, ddl).observe(written, F.count(F.lit(1)).alias("messages"))
+     .write.mode("errorifexists").text(topic))
+    return written.get["messages"]
 
 
 def backfill_stream_job(spark: SparkSession, tables_dir: str, start: int = 1741161600,
@@ -92,16 +101,25 @@ REPLAYED = {"incident_snapshots": INCIDENT_DDL, "weather_observations": WEATHER_
 
 
 def backfill_feeds(spark: SparkSession, tables_dir: str, archives: tuple[str, ...] = tuple(REPLAYED),
-                   start: int = 1741334400, end: int = 1741676400) -> DataFrame:
+                   start: int = 1741334400, end: int = 1741676400, out_dir: str | None = None) -> DataFrame:
     """Feed what the archives received between two moments back into their streams.
 
-    Each archive gets a topic of its own, written in publish-time order; both
-    ends of the range are open.  Returns every message with its ``source``;
-    grouped by source, that counts the messages of each archive.
+    Each archive gets a topic of its own below ``out_dir`` (by default a new
+    folder), written in publish-time order; both ends of the range are open.
+    The number of messages of each archive is logged and stored beside the topics,
+    see :func:`backfill_report`.  Returns every message with its ``source``.
     """
-    out, tables = new_run_dir(spark, "feed-backfill"), Tables(spark, tables_dir)
+    out, tables = out_dir or new_run_dir(spark, "feed-backfill"), Tables(spark, tables_dir)
+    counts = []
     for name in archives:
         arrived = F.col("publish_time")
         rows = tables[name].where((arrived > F.lit(start * 1_000_000)) & (arrived < F.lit(end * 1_000_000)))
-        backfill(rows, narrowed(REPLAYED[name]), f"{out}/source={name}")
+        counts.append((name, backfill(rows, narrowed(REPLAYED[name]), f"{out}/source={name}")))
+        log.info("replayed %d messages of %s", counts[-1][1], name)
+    spark.createDataFrame(counts, REPORT_DDL).write.parquet(f"{out}/{REPORT}")
     return spark.read.text(out).select("source", F.col("value").alias("message"))
+
+
+def backfill_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Number of ``messages`` of each ``source`` that a backfill wrote below ``out_dir``."""
+    return spark.read.schema(REPORT_DDL).parquet(f"{out_dir}/{REPORT}")
