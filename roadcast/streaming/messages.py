@@ -29,9 +29,9 @@ def message_columns(ddl: str) -> list[str]:
     return [f.name for f in StructType.fromDDL(ddl).fields]
 
 
-def to_messages(rows: DataFrame, ddl: str) -> DataFrame:
-    """One ``value`` column: each row's message fields as JSON text."""
-    return rows.select(F.to_json(F.struct(*message_columns(ddl))).alias("value"))
+def to_messages(rows: DataFrame, ddl: str, *envelope: str) -> DataFrame:
+    """Each row's message fields as JSON text in ``value``, behind the named envelope columns."""
+    return rows.select(*envelope, F.to_json(F.struct(*message_columns(ddl))).alias("value"))
 
 
 def from_messages(messages: DataFrame, ddl: str) -> DataFrame:
