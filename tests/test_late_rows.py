@@ -79,3 +79,13 @@ def test_refreshed_table_equals_a_full_run(spark, small_dir):
     touched = {(r.segment_id, r.timestamp) for r in new.collect()}
     assert 0 < len(touched) < len(full)
     assert all(after[r.segment_id, r.timestamp] == r for r in before if (r.segment_id, r.timestamp) not in touched)
+
+
+def test_daily_run_writes_a_table_by_default(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(features, "new_feature_table",
+                        lambda rows, build=features.new_feature_table: written.append(build(rows)) or written[0])
+    rows = features.daily_segment_features_job(spark, small_dir).collect()
+    stored = spark.read.parquet(written[0])
+    assert "local_date" in stored.columns and stored.count() == len(rows) > 0
+    assert {str(r.local_date) for r in stored.select("local_date").distinct().collect()} == {"2025-03-08"}

@@ -11,6 +11,7 @@ from sql_check import assert_same_rows
 from roadcast.streaming.deduplicate import DELIVERED, deduplicated_messages_job, run_deduplication
 from roadcast.streaming.incident_events import (EVENTS, INCIDENT_EVENTS_SQL, incident_lifecycle_job,
                                                 run_incident_events)
+from roadcast.streaming.messages import backfill_feeds, backfill_report
 from roadcast.streaming.runner import file_stream, finish, read_sink
 
 SNAPSHOT = "id STRING, publish_time BIGINT, severity STRING"
@@ -72,3 +73,10 @@ def test_a_copy_after_a_restart_is_dropped_and_old_ids_are_forgotten(spark, tmp_
     assert deliver(("c", 300)) == 1
     got = [r.message_id for r in read_sink(spark, f"{tmp_path}/out/messages", DELIVERED).collect()]
     assert sorted(got) == ["A", "a", "b", "c"]
+
+
+def test_backfills_report_their_messages(spark, small_dir, tmp_path):
+    got = backfill_feeds(spark, small_dir, out_dir=f"{tmp_path}/out").groupBy("source").count().collect()
+    report = backfill_report(spark, f"{tmp_path}/out").collect()
+    assert {r.source: r.messages for r in report} == {r.source: r["count"] for r in got}
+    assert len(report) == 3 and all(r.messages > 0 for r in report)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadcast.plans import dashboard, feature_parts, features, scoring
+from roadcast.plans.tables import Tables
+from roadcast.sources.weather_responses import weather_archive_rows
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "MapInPandas")
 ALL_PAIRS = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -52,3 +54,10 @@ def test_feature_job_has_two_aggregate_shuffles(spark, small_dir, capsys):
                 if line.startswith("(") and line.endswith(" Exchange")]
     # the two window aggregates, plus at most one spread of a single-file input
     assert 2 <= len(shuffles) <= 3
+
+
+def test_weather_bodies_are_not_parsed_for_every_field(spark, small_dir, capsys):
+    for part in weather_archive_rows(Tables(spark, small_dir)["weather_responses"]):
+        part.explain()
+        plan = capsys.readouterr().out.lower().replace("_", "")
+        assert 1 <= plan.count("parsejson") <= 3        # for the filter, and for what a row reports
