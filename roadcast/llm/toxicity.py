@@ -9,8 +9,9 @@ expression therefore speaks for neither class.
 
 A text is scored by its most toxic passage: the largest difference of the two
 log-likelihoods, normalised by length, over every run of a few words.  A
-logistic curve turns it into a probability.  Words are hashed into a fixed
-number of buckets, which bounds the table that is broadcast.
+logistic curve turns it into X  Only words that some class keeps weight for are broadcast, which
+the sample of labelled documents bounds; for all others the two models differ by
+the same constant, however large the vocabulary is.
 
 Defined results: null, empty and letterless texts have difference 0; repeated
 rows get equal scores; without labels of both classes every score is the share
@@ -20,20 +21,22 @@ of toxic labels, or 0 without any label.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from roadcast.llm.corpus import in_sample, is_held_out, is_learnable, read_table
+from roadcast.session import work_dir
 
-BUCKETS = 1 << 20
+WORD_BITS, BEFORE_BITS = 40, 22      # of a word's hash; and of that of the word before it
 PASSAGE_WORDS = 3
 DISCOUNT = 3
+PARTS = 8
 TOXIC_FROM = 0.7
 
 _words = regex.compile(r"\p{L}+").findall
@@ -41,62 +44,90 @@ _words = regex.compile(r"\p{L}+").findall
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    log_ratio: np.ndarray       # per bucket: log P(word | toxic) - log P(word | ordinary)
-    slope: float
-    offset: float
+    words: np.ndarray           # sorted hashes of the words that speak for a class
+    log_ratio: np.ndarray       # their log P(word | toxic) - log P(word | ordinary), and last that of all others
+    slope: float = 0.0
+    offset: float = 0.0
+
+    def difference(self, text: str | None) -> float:
+        """Largest mean log-ratio over runs of ``PASSAGE_WORDS`` words, or over a shorter text."""
+        found = word_hashes(text)
+        if not len(found):
+            return 0.0
+        at = np.searchsorted(self.words[:-1], found)
+        ratios = self.log_ratio[np.where(self.words[at] == found, at, -1)]
+        sums = np.concatenate([[0.0], np.cumsum(ratios, dtype=float)])
+        size = min(PASSAGE_WORDS, len(found))
+        return float((sums[size:] - sums[:-size]).max()) / size
 
     def score(self, differences: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * differences + self.offset, -50, 50)))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 32-bit hash of each word, in order and without regard to case."""
-    return np.fromiter(map(xxh32_intdigest, _words((text or "").lower())), np.int64)
+NO_WORDS = np.array([-1])               # ends every list of words; no hash is negative
 
 
-def worst_passage(words: np.ndarray, log_ratio: np.ndarray) -> float:
-    """Largest mean log-ratio over runs of ``PASSAGE_WORDS`` words."""
-    if not len(words):
-        return 0.0
-    sums = np.concatenate([[0.0], np.cumsum(log_ratio[words % BUCKETS], dtype=float)])
-    size = min(PASSAGE_WORDS, len(words))
-    return float((sums[size:] - sums[:-size]).max()) / PASSAGE_WORDS
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word, in order and without regard to case."""
+    found = np.fromiter(map(xxh3_64_intdigest, _words((text or "").lower())), np.uint64)
+    return (found >> np.uint64(64 - WORD_BITS)).view(np.int64)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a partition each bucket occurs."""
-    counts = np.zeros(BUCKETS, np.int64)
+    """In how many documents of a batch each word occurs."""
     for batch in batches:
-        for text in batch.column("text"):
-            counts[np.unique(word_hashes(text.as_py()) % BUCKETS)] += 1
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"bucket": pa.array(used.astype(np.int32)), "n": pa.array(counts[used])})
+        found = [np.unique(word_hashes(text.as_py())) for text in batch.column("text")]
+        words, counts = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"word": pa.array(words), "n": pa.array(counts)})
 
 
 def _followed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Class, preceding word and word of each position, packed into one number."""
+    """Class, preceding word and word of each position, packed into one number, by part."""
     for batch in batches:
-        packed = [np.empty(0, np.int64)]
-        for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
-            words = word_hashes(text.as_py())
-            before = np.concatenate([[0], words[:-1]])[:len(words)] >> 2
-            packed.append(np.unique((label << 62) | (before << 32) | words))
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(np.unique(np.concatenate(packed)))})
-
-
-def _class_weights(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted weight of each bucket and total weight, for both classes."""
-    pair = F.col("pair")
-    weights = (rows.select("label", "text").mapInArrow(_followed_words, "pair long").distinct()
+        packed: dict[int, list[np.ndarray]] = {}
+        for label, part, text in zip(*(batch.column(c).to_pylist() for c in ("label", "part", "text"))):
+            words = word_hashes(text)
+            before = np.concatenate([[0], words[:-1]])[:len(words)] >> (WORD_BITS - BEFORE_BITS)
+            packed.setdefault(part, []).append(np.unique((label << 62) | (before << WORD_BITS) | words))
+        for part, pairs in packed.items():
+            pairs = np.unique(np.concatenate(pairs))
+            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "parts": pa.array(np.full(len(pairs), 1 << part))})
+
+
+def backoff_counts(docs: DataFrame) -> DataFrame:
+    """In how many documents (``n``) each ``word`` occurs."""
+    return (docs.select("text").mapInArrow(_document_frequencies, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
+
+
+def learn_words(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]:
+    """Models without each ``part`` of the labelled ``rows`` in turn, and last the one from all.
+
+    ``frequencies`` are the backoff counts of all documents.
+    """
+    pair, without = F.col("pair"), [~(1 << part) for part in range(PARTS)] + [-1]
+    weights = (rows.select("label", "part", "text").mapInArrow(_followed_words, "pair long, parts long")
+               .groupBy("pair").agg(F.bit_or("parts").alias("parts"))
                .groupBy(F.shiftright(pair, 62).cast("int").alias("label"),
-                        pair.bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket"))
-               .agg(F.count("*").alias("n"))
-               .groupBy("label", F.when(F.col("n") > DISCOUNT, F.col("bucket")).otherwise(-1).alias("bucket"))
-               .agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    kept, totals = np.zeros((2, BUCKETS)), np.bincount(weights["label"], weights["n"], 2)
-    seen = weights[weights["bucket"] >= 0]
-    kept[seen["label"], seen["bucket"]] = seen["n"] - DISCOUNT
-    return kept, totals
+                        pair.bitwiseAND(F.lit((1 << WORD_BITS) - 1)).alias("word"))
+               .agg(*(F.count_if(F.col("parts").bitwiseAND(F.lit(mask)) != 0).alias(f"n_{i}")
+                      for i, mask in enumerate(without))).checkpoint())
+    names = [f"n_{i}" for i in range(len(without))]
+    totals = {r["label"]: r for r in weights.groupBy("label").agg(*(F.sum(n).alias(n) for n in names)).collect()}
+    kept = weights.where(F.col(names[-1]) > DISCOUNT).groupBy("word").agg(*(
+        F.sum(F.when(F.col("label") == label, F.greatest(F.col(n) - DISCOUNT, F.lit(0))).otherwise(0)).alias(f"{n}_{label}")
+        for n in names for label in (0, 1)))
+    table = frequencies.join(kept, "word").toArrow().to_pandas().sort_values("word")
+    shared = table["n"].to_numpy() / max(frequencies.agg(F.sum("n")).first()[0] or 0, 1)
+    words, models = np.append(table["word"].to_numpy(np.int64), NO_WORDS), []
+    for name in names:
+        likely = []
+        for label in (0, 1):
+            own, total = table[f"{name}_{label}"].to_numpy(), max(totals[label][name] if label in totals else 0, 1)
+            free = max(total - own.sum(), 1) / total
+            likely.append(np.append(own / total + free * shared, free))
+        models.append(ToxicityModel(words, np.log(likely[1] / likely[0]).astype(np.float32)))
+    return models
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[float, float]:
@@ -122,29 +153,24 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> Toxici
         "doc_id", F.col("toxic").cast("long").alias("label"))
     sizes = known.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not sizes["toxic"] or sizes["toxic"] == sizes["n"]:
-        return ToxicityModel(np.zeros(BUCKETS), 0.0, 50.0 if sizes["toxic"] else -50.0)
-    picked = known.where(in_sample(F.col("doc_id"), F.lit(sizes["n"]), max_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")
-
-    shared = np.full(BUCKETS, 0.5)
-    found = (docs.select("text").mapInArrow(_document_frequencies, "bucket int, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    shared[found["bucket"]] += found["n"]
-    shared /= shared.sum()
-    kept, totals = _class_weights(rows)
-    totals = np.maximum(totals, 1)[:, None]
-    likely = (kept + (totals - kept.sum(axis=1, keepdims=True)) * shared) / totals
-    log_ratio = np.log(likely[1] / likely[0]).astype(np.float32)
-    table = docs.sparkSession.sparkContext.broadcast(log_ratio)
+        return ToxicityModel(NO_WORDS, np.zeros(1), 0.0, 50.0 if sizes["toxic"] else -50.0)
+    work_dir(docs.sparkSession)
+    picked = known.where(in_sample(F.col("doc_id"), F.lit(sizes["n"]), max_rows)).withColumn(
+        "part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS)))
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text", "part")
+    *partial, model = learn_words(backoff_counts(docs), rows)
+    shared = docs.sparkSession.sparkContext.broadcast(partial)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [worst_passage(word_hashes(t.as_py()), table.value) for t in batch.column("text")]
+            found = [shared.value[part].difference(text.as_py())
+                     for part, text in zip(batch.column("part").to_pylist(), batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.float64())],
                                              names=["label", "difference"])
 
     sample = rows.mapInArrow(differences, "label long, difference double").toArrow().to_pandas()
-    return ToxicityModel(log_ratio, *fit_curve(sample["difference"].to_numpy(), sample["label"].to_numpy()))
+    slope, offset = fit_curve(sample["difference"].to_numpy(), sample["label"].to_numpy())
+    return replace(model, slope=slope, offset=offset)
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
@@ -155,7 +181,7 @@ def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> C
     def score(texts: pa.Array) -> pa.Array:
         model = shared.value
         return pa.array(model.score(np.array(
-            [worst_passage(word_hashes(t.as_py()), model.log_ratio) for t in texts], float)))
+            [model.difference(t.as_py()) for t in texts], float)))
 
     return score(text)
 
