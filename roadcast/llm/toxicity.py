@@ -1,17 +1,20 @@
 """Toxicity score from two class-conditional Kneser-Ney word models.
 
-One model describes toxic texts, the other ordinary ones.  Following Kneser and
-Ney, a word's weight in a class is the number of different words it follows
-there, not how often it occurs, so a passage that is copied a thousand times
-counts once.  A fixed discount is taken from each weight and goes to a backoff
-distribution that both classes share and that counts all documents; a rare
-expression therefore speaks for neither class.
+One model describes toxic texts, the other ordinary ones.  Both have two
+orders: a word after the word before it, and the word alone.  Following Kneser
+and Ney, the weight of a gram in a class is the number of different words it
+follows there, not how often it occurs, so a passage that is copied a thousand
+times counts once.  A fixed discount is taken from each weight and goes to the
+next lower order, and from single words to a backoff distribution that both
+classes share and that counts all documents; a rare expression therefore speaks
+for neither class.
 
 A text is scored by its most toxic passage: the largest difference of the two
 log-likelihoods, normalised by length, over every run of a few words.  A
-logistic curve turns it into X  Only words that some class keeps weight for are broadcast, which
-the sample of labelled documents bounds; for all others the two models differ by
-the same constant, however large the vocabulary is.
+logistic curve, fitted on texts that the word models have not seen, turns it
+into a probability.  Only grams that some class keeps weight for are broadcast,
+which the sample of labelled documents bounds; for all others the two models
+differ by a constant, however large the vocabulary is.
 
 Defined results: null, empty and letterless texts have difference 0; repeated
 rows get equal scores; without labels of both classes every score is the share
@@ -24,18 +27,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from roadcast.llm.corpus import in_sample, is_held_out, is_learnable, read_table
+from roadcast.llm.corpus import in_sample, is_held_out, is_learnable, read_table, slices
 from roadcast.session import work_dir
 
 WORD_BITS, BEFORE_BITS = 40, 22      # of a word's hash; and of that of the word before it
 PASSAGE_WORDS = 3
-DISCOUNT = 3
+WORD_DISCOUNT, PAIR_DISCOUNT = 3, 5
 PARTS = 8
 TOXIC_FROM = 0.7
 
@@ -44,8 +48,13 @@ _words = regex.compile(r"\p{L}+").findall
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    words: np.ndarray           # sorted hashes of the words that speak for a class
-    log_ratio: np.ndarray       # their log P(word | toxic) - log P(word | ordinary), and last that of all others
+    """Differences log P(word | toxic) - log P(word | ordinary); the last of each array is that of all others."""
+
+    words: np.ndarray           # sorted hashes of the words in some gram that speaks for a class
+    word_ratio: np.ndarray      # the difference for each word alone
+    context_ratio: np.ndarray   # what each word adds to that of the next one
+    pairs: np.ndarray           # sorted pairs of positions in ``words``, first * len(words) + second
+    pair_ratio: np.ndarray      # the difference for the second word of each pair
     slope: float = 0.0
     offset: float = 0.0
 
@@ -54,9 +63,13 @@ class ToxicityModel:
         found = word_hashes(text)
         if not len(found):
             return 0.0
-        at = np.searchsorted(self.words[:-1], found)
-        ratios = self.log_ratio[np.where(self.words[at] == found, at, -1)]
-        sums = np.concatenate([[0.0], np.cumsum(ratios, dtype=float)])
+        at = _positions(self.words, found)
+        ratios = self.word_ratio[at].astype(float)
+        ratios[1:] += self.context_ratio[at[:-1]]
+        pair = _positions(self.pairs, at[:-1] * len(self.words) + at[1:])
+        known = pair < len(self.pairs) - 1
+        ratios[1:][known] = self.pair_ratio[pair[known]]
+        sums = np.concatenate([[0.0], np.cumsum(ratios)])
         size = min(PASSAGE_WORDS, len(found))
         return float((sums[size:] - sums[:-size]).max()) / size
 
@@ -64,7 +77,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * differences + self.offset, -50, 50)))
 
 
-NO_WORDS = np.array([-1])               # ends every list of words; no hash is negative
+NONE = np.array([-1])                   # ends every sorted list; no hash or pair is negative
+
+
+def _positions(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` stand in ``values``, which end with ``NONE``: the place of all that are missing."""
+    at = np.searchsorted(values[:-1], wanted)
+    return np.where(values[at] == wanted, at, len(values) - 1)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -81,17 +100,28 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict({"word": pa.array(words), "n": pa.array(counts)})
 
 
-def _followed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Class, preceding word and word of each position, packed into one number, by part."""
+def _followed_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct grams by part, each with the word before it.
+
+    ``context`` is the first word of a pair, and 0 for single words; ``gram``
+    holds the class, the word before the gram and its last word.
+    """
     for batch in batches:
-        packed: dict[int, list[np.ndarray]] = {}
-        for label, part, text in zip(*(batch.column(c).to_pylist() for c in ("label", "part", "text"))):
-            words = word_hashes(text)
-            before = np.concatenate([[0], words[:-1]])[:len(words)] >> (WORD_BITS - BEFORE_BITS)
-            packed.setdefault(part, []).append(np.unique((label << 62) | (before << WORD_BITS) | words))
-        for part, pairs in packed.items():
-            pairs = np.unique(np.concatenate(pairs))
-            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "parts": pa.array(np.full(len(pairs), 1 << part))})
+        labels, parts, texts = (batch.column(c).to_pylist() for c in ("label", "part", "text"))
+        for start, stop in slices([text or "" for text in texts]):
+            found: dict[int, list[np.ndarray]] = {}
+            for label, part, text in zip(labels[start:stop], parts[start:stop], texts[start:stop]):
+                words = word_hashes(text)
+                before = np.concatenate([[0, 0], words])[:-1] >> (WORD_BITS - BEFORE_BITS)
+                single = (label << 62) | (before[1:] << WORD_BITS) | words
+                paired = (label << 62) | (before[1:-1] << WORD_BITS) | words[1:]
+                found.setdefault(part, []).append(np.stack([
+                    np.concatenate([np.zeros_like(words), words[:-1]]), np.concatenate([single, paired])]))
+            for part, grams in found.items():
+                context, gram = np.concatenate(grams, axis=1)
+                first = np.unique(gram ^ (context << 23), return_index=True)[1]
+                yield pa.RecordBatch.from_pydict({"context": pa.array(context[first]), "gram": pa.array(gram[first]),
+                                                  "parts": pa.array(np.full(len(first), 1 << part))})
 
 
 def backoff_counts(docs: DataFrame) -> DataFrame:
@@ -100,34 +130,75 @@ def backoff_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
 
 
-def learn_words(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]:
+def count_followed(rows: DataFrame) -> DataFrame:
+    """How many words each gram of labelled ``rows`` follows, by class.
+
+    Column ``n_i`` leaves out part ``i`` of the rows, and the last one nothing.
+    """
+    gram, masks = F.col("gram"), [~(1 << part) for part in range(PARTS)] + [-1]
+    return (rows.select("label", "part", "text").mapInArrow(_followed_grams, "context long, gram long, parts long")
+            .groupBy("context", "gram").agg(F.bit_or("parts").alias("parts"))
+            .groupBy("context", F.shiftright(gram, 62).cast("int").alias("label"),
+                     gram.bitwiseAND(F.lit((1 << WORD_BITS) - 1)).alias("word"))
+            .agg(*(F.count_if(F.col("parts").bitwiseAND(F.lit(mask)) != 0).alias(f"n_{i}")
+                   for i, mask in enumerate(masks))).checkpoint())
+
+
+def learn_models(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]:
     """Models without each ``part`` of the labelled ``rows`` in turn, and last the one from all.
 
     ``frequencies`` are the backoff counts of all documents.
     """
-    pair, without = F.col("pair"), [~(1 << part) for part in range(PARTS)] + [-1]
-    weights = (rows.select("label", "part", "text").mapInArrow(_followed_words, "pair long, parts long")
-               .groupBy("pair").agg(F.bit_or("parts").alias("parts"))
-               .groupBy(F.shiftright(pair, 62).cast("int").alias("label"),
-                        pair.bitwiseAND(F.lit((1 << WORD_BITS) - 1)).alias("word"))
-               .agg(*(F.count_if(F.col("parts").bitwiseAND(F.lit(mask)) != 0).alias(f"n_{i}")
-                      for i, mask in enumerate(without))).checkpoint())
-    names = [f"n_{i}" for i in range(len(without))]
-    totals = {r["label"]: r for r in weights.groupBy("label").agg(*(F.sum(n).alias(n) for n in names)).collect()}
-    kept = weights.where(F.col(names[-1]) > DISCOUNT).groupBy("word").agg(*(
-        F.sum(F.when(F.col("label") == label, F.greatest(F.col(n) - DISCOUNT, F.lit(0))).otherwise(0)).alias(f"{n}_{label}")
-        for n in names for label in (0, 1)))
-    table = frequencies.join(kept, "word").toArrow().to_pandas().sort_values("word")
-    shared = table["n"].to_numpy() / max(frequencies.agg(F.sum("n")).first()[0] or 0, 1)
-    words, models = np.append(table["word"].to_numpy(np.int64), NO_WORDS), []
-    for name in names:
-        likely = []
-        for label in (0, 1):
-            own, total = table[f"{name}_{label}"].to_numpy(), max(totals[label][name] if label in totals else 0, 1)
-            free = max(total - own.sum(), 1) / total
-            likely.append(np.append(own / total + free * shared, free))
-        models.append(ToxicityModel(words, np.log(likely[1] / likely[0]).astype(np.float32)))
-    return models
+    counts, names = count_followed(rows), [f"n_{i}" for i in range(PARTS + 1)]
+    discount = F.when(F.col("context") == 0, WORD_DISCOUNT).otherwise(PAIR_DISCOUNT)
+
+    def by_class(column, label: int):
+        return F.sum(F.when(F.col("label") == label, column).otherwise(0))
+
+    def weight(name: str):
+        return F.greatest(F.col(name) - discount, F.lit(0))
+
+    kept = counts.where(F.col(names[-1]) > discount).groupBy("context", "word").agg(*(
+        by_class(weight(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)))
+    grams = frequencies.join(kept, "word").toArrow().to_pandas().sort_values(["context", "word"])
+    contexts = counts.groupBy("context").agg(
+        F.max(weight(names[-1])).alias("most"),
+        *(by_class(F.col(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)),
+        *(by_class(weight(n), label).alias(f"kept_{n}_{label}") for n in names for label in (0, 1))
+    ).where("most > 0 or context = 0").toArrow().to_pandas().sort_values("context")
+    everywhere = frequencies.agg(F.sum("n")).first()[0] or 0
+    return [_model(grams, contexts, name, max(everywhere, 1)) for name in names]
+
+
+def _model(grams: pd.DataFrame, contexts: pd.DataFrame, name: str, everywhere: int) -> ToxicityModel:
+    """The model from one column of counts; see ``learn_models``."""
+    words = np.append(np.unique(np.concatenate([grams["word"], contexts["context"]]).astype(np.int64)), NONE)
+    single, paired = grams[grams["context"] == 0], grams[grams["context"] != 0]
+    after = contexts[contexts["context"] != 0]
+    shared = np.ones(len(words))        # cancels out for words without a weight
+    shared[_positions(words, grams["word"].to_numpy())] = grams["n"] / everywhere
+    first, second = (_positions(words, paired[c].to_numpy()) for c in ("context", "word"))
+    alone, passed_on, together = [], [], []
+    for label in (0, 1):
+        column = f"{name}_{label}"
+        total = max(contexts.loc[contexts["context"] == 0, column].sum(), 1)
+        own = np.zeros(len(words))
+        own[_positions(words, single["word"].to_numpy())] = single[column]
+        alone.append(own / total + max(total - own.sum(), 1) / total * shared)
+        totals, free = np.ones(len(words)), np.ones(len(words))
+        at = _positions(words, after["context"].to_numpy())
+        totals[at] = np.maximum(after[column], 1)
+        free[at] = 1 - after[f"kept_{column}"] / totals[at]
+        passed_on.append(free)
+        together.append(paired[column].to_numpy() / totals[first] + free[first] * alone[-1][second])
+    pairs = first * len(words) + second
+    order = np.argsort(pairs)
+
+    def ratio(likely: list[np.ndarray]) -> np.ndarray:
+        return np.log(likely[1] / likely[0]).astype(np.float32)
+
+    return ToxicityModel(words, ratio(alone), ratio(passed_on), np.append(pairs[order], NONE),
+                         np.append(ratio(together)[order], np.float32(0)))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[float, float]:
@@ -153,12 +224,12 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> Toxici
         "doc_id", F.col("toxic").cast("long").alias("label"))
     sizes = known.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not sizes["toxic"] or sizes["toxic"] == sizes["n"]:
-        return ToxicityModel(NO_WORDS, np.zeros(1), 0.0, 50.0 if sizes["toxic"] else -50.0)
+        return ToxicityModel(NONE, np.zeros(1), np.zeros(1), NONE, np.zeros(1), 0.0, 50.0 if sizes["toxic"] else -50.0)
     work_dir(docs.sparkSession)
     picked = known.where(in_sample(F.col("doc_id"), F.lit(sizes["n"]), max_rows)).withColumn(
         "part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS)))
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text", "part")
-    *partial, model = learn_words(backoff_counts(docs), rows)
+    *partial, model = learn_models(backoff_counts(docs), rows)
     shared = docs.sparkSession.sparkContext.broadcast(partial)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
