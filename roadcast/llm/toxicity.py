@@ -39,7 +39,7 @@ from roadcast.session import work_dir
 
 WORD_BITS, BEFORE_BITS = 40, 22      # of a word's hash; and of that of the word before it
 PASSAGE_WORDS = 3
-WORD_DISCOUNT, PAIR_DISCOUNT = 3, 5
+WORD_DISCOUNT, PAIR_DISCOUNT = 3, 20
 PARTS = 8
 TOXIC_FROM = 0.7
 
