@@ -100,28 +100,37 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict({"word": pa.array(words), "n": pa.array(counts)})
 
 
-def _followed_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct grams by part, each with the word before it.
+def _followed_grams(contexts: np.ndarray | None):
+    """Distinct grams with their class, the word before them and the parts of the rows that hold them.
 
-    ``context`` is the first word of a pair, and 0 for single words; ``gram``
-    holds the class, the word before the gram and its last word.
+    Single words have context 0; pairs are those whose first word is in ``contexts``.
     """
-    for batch in batches:
-        labels, parts, texts = (batch.column(c).to_pylist() for c in ("label", "part", "text"))
-        for start, stop in slices([text or "" for text in texts]):
-            found: dict[int, list[np.ndarray]] = {}
-            for label, part, text in zip(labels[start:stop], parts[start:stop], texts[start:stop]):
-                words = word_hashes(text)
-                before = np.concatenate([[0, 0], words])[:-1] >> (WORD_BITS - BEFORE_BITS)
-                single = (label << 62) | (before[1:] << WORD_BITS) | words
-                paired = (label << 62) | (before[1:-1] << WORD_BITS) | words[1:]
-                found.setdefault(part, []).append(np.stack([
-                    np.concatenate([np.zeros_like(words), words[:-1]]), np.concatenate([single, paired])]))
-            for part, grams in found.items():
-                context, gram = np.concatenate(grams, axis=1)
-                first = np.unique(gram ^ (context << 23), return_index=True)[1]
-                yield pa.RecordBatch.from_pydict({"context": pa.array(context[first]), "gram": pa.array(gram[first]),
-                                                  "parts": pa.array(np.full(len(first), 1 << part))})
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, parts, texts = (batch.column(c).to_pylist() for c in ("label", "part", "text"))
+            for start, stop in slices([text or "" for text in texts], 1 << 22):
+                found = [np.empty((4, 0), np.int64)]
+                for label, part, text in zip(labels[start:stop], parts[start:stop], texts[start:stop]):
+                    words = np.concatenate([[0, 0], word_hashes(text)])
+                    if contexts is None:
+                        grams = np.stack([np.zeros(len(words) - 2, np.int64), words[2:], words[1:-1]])
+                    else:
+                        grams = np.stack([words[2:-1], words[3:], words[1:-2]])
+                        grams = grams[:, _positions(contexts, grams[0]) < len(contexts) - 1]
+                    before = (label << BEFORE_BITS) | (grams[2] >> (WORD_BITS - BEFORE_BITS))
+                    found.append(np.stack([*grams[:2], before, np.full(len(before), 1 << part)]))
+                context, word, before, held = np.concatenate(found, axis=1)
+                if not len(word):
+                    continue
+                key = word ^ (context << 23) ^ (before << WORD_BITS)
+                order = np.argsort(key)
+                first = np.flatnonzero(np.diff(key[order], prepend=~key[order[0]]))
+                yield pa.RecordBatch.from_pydict({
+                    "context": pa.array(context[order[first]]), "word": pa.array(word[order[first]]),
+                    "before": pa.array(before[order[first]].astype(np.int32)),
+                    "parts": pa.array(np.bitwise_or.reduceat(held[order], first).astype(np.int32))})
+
+    return follow
 
 
 def backoff_counts(docs: DataFrame) -> DataFrame:
@@ -130,18 +139,24 @@ def backoff_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
 
 
-def count_followed(rows: DataFrame) -> DataFrame:
+def count_followed(rows: DataFrame, discount: int, contexts: np.ndarray | None = None) -> DataFrame:
     """How many words each gram of labelled ``rows`` follows, by class.
 
     Column ``n_i`` leaves out part ``i`` of the rows, and the last one nothing.
+    Grams that the discount takes all weight from are added up for each context,
+    in a row without a word.
     """
-    gram, masks = F.col("gram"), [~(1 << part) for part in range(PARTS)] + [-1]
-    return (rows.select("label", "part", "text").mapInArrow(_followed_grams, "context long, gram long, parts long")
-            .groupBy("context", "gram").agg(F.bit_or("parts").alias("parts"))
-            .groupBy("context", F.shiftright(gram, 62).cast("int").alias("label"),
-                     gram.bitwiseAND(F.lit((1 << WORD_BITS) - 1)).alias("word"))
-            .agg(*(F.count_if(F.col("parts").bitwiseAND(F.lit(mask)) != 0).alias(f"n_{i}")
-                   for i, mask in enumerate(masks))).checkpoint())
+    masks = [~(1 << part) for part in range(PARTS)] + [-1]
+    names = [f"n_{i}" for i in range(len(masks))]
+    counts = (rows.select("label", "part", "text")
+              .mapInArrow(_followed_grams(contexts), "context long, word long, before int, parts int")
+              .repartition("context", "word")       # serves both of the next steps
+              .groupBy("context", "word", "before").agg(F.bit_or("parts").alias("parts"))
+              .groupBy("context", "word", F.shiftright("before", BEFORE_BITS).alias("label"))
+              .agg(*(F.count_if(F.col("parts").bitwiseAND(F.lit(mask)) != 0).alias(name)
+                     for name, mask in zip(names, masks))))
+    return (counts.groupBy("context", "label", F.when(F.col(names[-1]) > discount, F.col("word")).alias("word"))
+            .agg(*(F.sum(name).alias(name) for name in names)).checkpoint())
 
 
 def learn_models(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]:
@@ -149,25 +164,30 @@ def learn_models(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]
 
     ``frequencies`` are the backoff counts of all documents.
     """
-    counts, names = count_followed(rows), [f"n_{i}" for i in range(PARTS + 1)]
+    names = [f"n_{i}" for i in range(PARTS + 1)]
+    single = count_followed(rows, WORD_DISCOUNT)
+    # a pair follows no more words than its first word does
+    frequent = single.where(F.col("word").isNotNull() & (F.col(names[-1]) > PAIR_DISCOUNT)).select("word").distinct()
+    contexts = np.append(np.sort(frequent.toArrow().column("word").to_numpy()), NONE)
+    counts = single.union(count_followed(rows, PAIR_DISCOUNT, contexts))
     discount = F.when(F.col("context") == 0, WORD_DISCOUNT).otherwise(PAIR_DISCOUNT)
 
-    def by_class(column, label: int):
+    def by_class(column: Column, label: int) -> Column:
         return F.sum(F.when(F.col("label") == label, column).otherwise(0))
 
-    def weight(name: str):
-        return F.greatest(F.col(name) - discount, F.lit(0))
+    def weight(name: str) -> Column:
+        return F.when(F.col("word").isNotNull(), F.greatest(F.col(name) - discount, F.lit(0))).otherwise(0)
 
-    kept = counts.where(F.col(names[-1]) > discount).groupBy("context", "word").agg(*(
-        by_class(weight(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)))
+    weights = [by_class(weight(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)]
+    kept = counts.where("word is not null").groupBy("context", "word").agg(*weights)
     grams = frequencies.join(kept, "word").toArrow().to_pandas().sort_values(["context", "word"])
-    contexts = counts.groupBy("context").agg(
+    after = counts.groupBy("context").agg(
         F.max(weight(names[-1])).alias("most"),
         *(by_class(F.col(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)),
-        *(by_class(weight(n), label).alias(f"kept_{n}_{label}") for n in names for label in (0, 1))
-    ).where("most > 0 or context = 0").toArrow().to_pandas().sort_values("context")
+        *(by_class(weight(n), label).alias(f"kept_{n}_{label}") for n in names for label in (0, 1)))
+    totals = after.where("most > 0 or context = 0").toArrow().to_pandas().sort_values("context")
     everywhere = frequencies.agg(F.sum("n")).first()[0] or 0
-    return [_model(grams, contexts, name, max(everywhere, 1)) for name in names]
+    return [_model(grams, totals, name, max(everywhere, 1)) for name in names]
 
 
 def _model(grams: pd.DataFrame, contexts: pd.DataFrame, name: str, everywhere: int) -> ToxicityModel:
