@@ -122,7 +122,9 @@ def _followed_grams(contexts: np.ndarray | None):
                 context, word, before, held = np.concatenate(found, axis=1)
                 if not len(word):
                     continue
-                key = word ^ (context << 23) ^ (before << WORD_BITS)
+                # rows of one gram stand together, which the shuffle compresses well
+                gram = (3 * context + word) & ((1 << WORD_BITS) - 1)
+                key = (gram << (BEFORE_BITS + 1)) | before
                 order = np.argsort(key)
                 first = np.flatnonzero(np.diff(key[order], prepend=~key[order[0]]))
                 yield pa.RecordBatch.from_pydict({
