@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from roadcast.operators.matching import incidents_to_segments
 from roadcast.plans import dashboard, feature_parts, features, scoring
 from roadcast.plans.tables import Tables
+from roadcast.sources.network import load_network
 from roadcast.sources.weather_responses import weather_archive_rows
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "MapInPandas")
@@ -61,3 +63,17 @@ def test_weather_bodies_are_not_parsed_for_every_field(spark, small_dir, capsys)
         part.explain()
         plan = capsys.readouterr().out.lower().replace("_", "")
         assert 1 <= plan.count("parsejson") <= 3        # for the filter, and for what a row reports
+
+
+def test_incident_search_broadcasts_each_segment_once(spark, small_dir, capsys):
+    t = Tables(spark, small_dir)
+    net = load_network(t.network, 3)
+    limits = {"roadcast.broadcast.maxRows": str(net.n_segments), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        plan = _plan(capsys, incidents_to_segments(t.incidents, net))
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
+    assert "BroadcastHashJoin" in plan
