@@ -70,7 +70,7 @@ def narrowed(ddl: str) -> str:
     return ddl.replace("DOUBLE", "FLOAT")
 
 
-def backfill(rows: DataFrame, ddl: str, topic: str) -> int:
+def backfill(rows: DataFrame, ddl: str, topic: str, compression: str = "none") -> int:
     """Write archived rows as messages of schema ``ddl``, in publish-time order.
 
     Rows are range-partitioned and sorted by ``publish_time``, so the message
@@ -82,7 +82,7 @@ def backfill(rows: DataFrame, ddl: str, topic: str) -> int:
                          for f in StructType.fromDDL(ddl).fields)))
     written = Observation()
     (to_messages(ordered, ddl).observe(written, F.count(F.lit(1)).alias("messages"))
-     .write.mode("errorifexists").text(topic))
+     .write.mode("errorifexists").text(topic, compression=compression))
     return written.get["messages"]
 
 
@@ -106,6 +106,7 @@ def backfill_feeds(spark: SparkSession, tables_dir: str, archives: tuple[str, ..
 
     Each archive gets a topic of its own below ``out_dir`` (by default a new
     folder), written in publish-time order; both ends of the range are open.
+    Topics are compressed: JSON repeats its field names in every message.
     The number of messages of each archive is logged and stored beside the topics,
     see :func:`backfill_report`.  Returns every message with its ``source``.
     """
@@ -114,7 +115,7 @@ def backfill_feeds(spark: SparkSession, tables_dir: str, archives: tuple[str, ..
     for name in archives:
         arrived = F.col("publish_time")
         rows = tables[name].where((arrived > F.lit(start * 1_000_000)) & (arrived < F.lit(end * 1_000_000)))
-        counts.append((name, backfill(rows, narrowed(REPLAYED[name]), f"{out}/source={name}")))
+        counts.append((name, backfill(rows, narrowed(REPLAYED[name]), f"{out}/source={name}", "snappy")))
         log.info("replayed %d messages of %s", counts[-1][1], name)
     spark.createDataFrame(counts, REPORT_DDL).write.parquet(f"{out}/{REPORT}")
     return spark.read.text(out).select("source", F.col("value").alias("message"))

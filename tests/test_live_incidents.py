@@ -80,3 +80,9 @@ def test_backfills_report_their_messages(spark, small_dir, tmp_path):
     report = backfill_report(spark, f"{tmp_path}/out").collect()
     assert {r.source: r.messages for r in report} == {r.source: r["count"] for r in got}
     assert len(report) == 3 and all(r.messages > 0 for r in report)
+
+
+def test_backfilled_topics_are_compressed(spark, small_dir, tmp_path):
+    sent = backfill_feeds(spark, small_dir, out_dir=f"{tmp_path}/out")
+    characters = sent.selectExpr("sum(length(message))").first()[0]
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < characters / 2
