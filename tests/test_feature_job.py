@@ -6,7 +6,11 @@ import pytest
 from brute_force import network, segment_features
 from conftest import data_dir, rows_of
 
+from roadcast.operators.matching import incidents_to_segments
 from roadcast.plans import feature_parts, features
+from roadcast.plans.features import feature_sources
+from roadcast.plans.tables import Tables
+from roadcast.sources.network import load_network
 
 START, END = 1741334400, 1741676400
 
@@ -75,3 +79,13 @@ def test_daily_run_is_the_day_before_yesterday(spark):
     assert (run.start, run.end) == (1741420800, 1741507200)
     spring = features.daily_run("2025-03-11")
     assert spring.end - spring.start == 23 * 3600
+
+
+def test_equal_polls_of_an_incident_are_matched_once_and_all_counted(spark, small_dir):
+    t = Tables(spark, small_dir)
+    net = load_network(t.network, 3)
+    polls = t.incidents.unionByName(t.incidents)
+    matched = feature_sources(net, incidents=polls).incidents
+    assert matched.groupBy("segment_id", "created", "severity", "event_type", "geography_point").count().where(
+        "count > 1").isEmpty()
+    assert matched.selectExpr("sum(polls)").first()[0] == incidents_to_segments(polls, net).count() > 0
