@@ -11,6 +11,7 @@ from brute_force import (incident_matches, iso_epoch, network, segment_features,
 from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
 
+from roadcast.operators.matching import incidents_to_segments
 from roadcast.plans import feature_parts, feeds, ingest, network as network_plans
 from roadcast.plans.tables import Tables
 from roadcast.streaming import archives, messages
@@ -193,6 +194,25 @@ def test_incident_exposure_aggregates_scores(spark, odd_dir):
     assert got == pytest.approx(peak)
 
 
+def test_incident_exposure_matches_equal_polls_once(spark, odd_dir, monkeypatch):
+    matched = []
+
+    def match(incidents, net):
+        matched.append(incidents)
+        return incidents_to_segments(incidents, net)
+
+    monkeypatch.setattr(feature_parts, "incidents_to_segments", match)
+    got = feature_parts.incident_exposure_job(spark, odd_dir).collect()
+    reports = matched[0].collect()
+    assert len(reports) == matched[0].drop("polls").distinct().count() < sum(r.polls for r in reports)
+    scores = feature_parts.incident_score_job(spark, odd_dir).collect()
+    ids = {r["message_id"]: r["id"] for r in rows_of(odd_dir, "incident_snapshots")}
+    want = {i: [r for r in scores if ids[r.message_id] == i] for i in {ids[r.message_id] for r in scores}}
+    assert {r.id: (r.segments, r.segment_windows, r.scored_rows) for r in got} == {
+        i: (len({r.segment_id for r in rows}), len({(r.segment_id, r.timestamp) for r in rows}), len(rows))
+        for i, rows in want.items()}
+
+
 def test_segment_speed_error_pairs_next_window(spark, small_dir):
     from roadcast.plans import dashboard, scoring
     pred = {}
