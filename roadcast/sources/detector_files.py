@@ -17,6 +17,8 @@ import io
 import sys
 from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +30,7 @@ from roadcast.functions.time import reading_instant
 from roadcast.schemas import LANE_DDL
 
 LINE_CHUNK = 50_000
+PIECE_BYTES = 1 << 11      # of a compressed file; Python gets up to 10,000 pieces at once
 
 # Python workers receive this module's functions by value, so jobs run even
 # where the package is installed on the driver only.
@@ -64,37 +67,68 @@ def select_daily_files(files: DataFrame, labels: list[str]) -> DataFrame:
     return files.where(cond)
 
 
-def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class _Pieces(io.RawIOBase):
+    """The pieces of one file as a readable stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self._rest:
+            piece = next(self._pieces, None)
+            if piece is None:
+                return 0
+            self._rest = memoryview(piece)
+        n = min(len(buffer), len(self._rest))
+        buffer[:n], self._rest = self._rest[:n], self._rest[n:]
+        return n
+
+
+def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[int, str], bytes]]:
+    """Pieces under the number and name of their file; piece 0 starts a file."""
+    file = 0
     for batch in batches:
-        for name, content in zip(batch["file_name"], batch["content"]):
-            names, numbers, lines = [], [], []
-            with gzip.GzipFile(fileobj=io.BytesIO(content)) as fh:
-                text = io.TextIOWrapper(fh, encoding="utf-8", newline="\n")
-                for number, raw in enumerate(text, start=1):
-                    line = raw.removesuffix("\n").removesuffix("\r")
-                    if not line:
-                        continue
-                    names.append(name)
-                    numbers.append(number)
-                    lines.append(line)
-                    if len(lines) >= LINE_CHUNK:
-                        yield pd.DataFrame({"file_name": names, "line_number": numbers,
-                                            "line": lines})
-                        names, numbers, lines = [], [], []
-            if lines:
-                yield pd.DataFrame({"file_name": names, "line_number": numbers, "line": lines})
+        for name, piece, content in zip(batch["file_name"], batch["piece"], batch["content"]):
+            file += piece == 0
+            yield (file, name), content
+
+
+def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for (_, name), pieces in groupby(_numbered(batches), itemgetter(0)):
+        names, numbers, lines = [], [], []
+        with gzip.GzipFile(fileobj=io.BufferedReader(_Pieces(content for _, content in pieces))) as fh:
+            text = io.TextIOWrapper(fh, encoding="utf-8", newline="\n")
+            for number, raw in enumerate(text, start=1):
+                line = raw.removesuffix("\n").removesuffix("\r")
+                if not line:
+                    continue
+                names.append(name)
+                numbers.append(number)
+                lines.append(line)
+                if len(lines) >= LINE_CHUNK:
+                    yield pd.DataFrame({"file_name": names, "line_number": numbers, "line": lines})
+                    names, numbers, lines = [], [], []
+        if lines:
+            yield pd.DataFrame({"file_name": names, "line_number": numbers, "line": lines})
 
 
 def read_lines(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per non-empty line: ``file_name``, ``line_number`` (1-based), ``line``.
 
-    Each file is decompressed by one task.  Where many small files share a
-    partition, ``partitions`` deals them over more tasks first.
+    Each file is decompressed by one task, which gets it in pieces and never
+    holds it whole in Python.  Where many small files share a partition,
+    ``partitions`` deals them over more tasks first.
     """
     landed = files.select("file_name", "content")
     if partitions:
         landed = landed.repartition(partitions)
-    return landed.mapInPandas(_split_lines, "file_name STRING, line_number BIGINT, line STRING")
+    last = F.floor(F.octet_length("content") / PIECE_BYTES).cast("int")
+    pieces = landed.withColumn("piece", F.explode(F.sequence(F.lit(0), last))).withColumn(
+        "content", F.substring("content", F.col("piece") * PIECE_BYTES + 1, F.lit(PIECE_BYTES)))
+    return pieces.mapInPandas(_split_lines, "file_name STRING, line_number BIGINT, line STRING")
 
 
 def split_fields(line: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadcast.plans.ingest import ingest_detector_files, READING_COLUMNS
 from roadcast.schemas import DETECTOR_FILES, INCIDENT_PAGES, READINGS_ARCHIVE, WEATHER_RESPONSES
 from roadcast.session import new_run_dir
+from roadcast.sources import detector_files
 from roadcast.sources.detector_files import (DayRequestError, day_labels, elide_defaults,
                                              fold_lanes, publish_micros, read_detector_csv,
                                              select_daily_files, type_readings, typed_readings)
@@ -197,6 +198,25 @@ def test_lines_end_at_line_feeds_only_and_quotes_hold_commas(spark):
         (1, ["a\rb", "1"]), (3, ['x, "y"', "", 'z"']), (4, ["", "", ""])]
 
 
+def test_files_reach_python_in_pieces(spark, monkeypatch):
+    texts = [b"a,1\r\n\nb,2\n", b"", b"c,3\n" * 500]
+    files = spark.createDataFrame([("same name", gzip.compress(text)) for text in texts],
+                                  "file_name STRING, content BINARY").coalesce(1)
+    monkeypatch.setattr(detector_files, "PIECE_BYTES", 10)
+    largest = []
+    whole = type(files).mapInPandas
+
+    def watched(pieces, *args):
+        largest.append(pieces.agg(F.max(F.octet_length("content"))).first()[0])
+        return whole(pieces, *args)
+
+    monkeypatch.setattr(type(files), "mapInPandas", watched)
+    rows = read_detector_csv(files).collect()
+    assert largest == [10]
+    assert sorted((r.line_number, r.fields[0]) for r in rows) == sorted(
+        [(1, "a"), (3, "b"), *((n, "c") for n in range(1, 501))])
+
+
 # Made-up detector line with one lane; one field at a time is spoilt.
 GOOD_LINE = "03/09/2025 00:00:00,7,4,101,N,ML,.5,10,100,12,0.1,61.5,5,6,.1,60,1".split(",")
 
