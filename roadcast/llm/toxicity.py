@@ -23,7 +23,7 @@ of toxic labels, or 0 without any label.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -92,23 +92,17 @@ def word_hashes(text: str | None) -> np.ndarray:
     return (found >> np.uint64(64 - WORD_BITS)).view(np.int64)
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a batch each word occurs."""
-    for batch in batches:
-        found = [np.unique(word_hashes(text.as_py())) for text in batch.column("text")]
-        words, counts = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"word": pa.array(words), "n": pa.array(counts)})
-
-
 def _followed_grams(contexts: np.ndarray | None):
     """Distinct grams with their class, the word before them and the parts of the rows that hold them.
 
     Single words have context 0; pairs are those whose first word is in ``contexts``.
+    These rows are most of what a model writes to disk, so they are packed into two
+    numbers and sorted, which compresses well; ``_unpacked`` has the columns.
     """
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, parts, texts = (batch.column(c).to_pylist() for c in ("label", "part", "text"))
-            for start, stop in slices([text or "" for text in texts], 1 << 22):
+            for start, stop in slices([text or "" for text in texts], 1 << 23):
                 found = [np.empty((4, 0), np.int64)]
                 for label, part, text in zip(labels[start:stop], parts[start:stop], texts[start:stop]):
                     words = np.concatenate([[0, 0], word_hashes(text)])
@@ -122,23 +116,48 @@ def _followed_grams(contexts: np.ndarray | None):
                 context, word, before, held = np.concatenate(found, axis=1)
                 if not len(word):
                     continue
-                # rows of one gram stand together, which the shuffle compresses well
-                gram = (3 * context + word) & ((1 << WORD_BITS) - 1)
-                key = (gram << (BEFORE_BITS + 1)) | before
-                order = np.argsort(key)
-                first = np.flatnonzero(np.diff(key[order], prepend=~key[order[0]]))
-                yield pa.RecordBatch.from_pydict({
-                    "context": pa.array(context[order[first]]), "word": pa.array(word[order[first]]),
-                    "before": pa.array(before[order[first]].astype(np.int32)),
-                    "parts": pa.array(np.bitwise_or.reduceat(held[order], first).astype(np.int32))})
+                followed = (word << (BEFORE_BITS + 1)) | before
+                order = np.lexsort((followed, context))
+                context, followed = context[order], followed[order]
+                first = np.flatnonzero(np.diff(context, prepend=-1) | np.diff(followed, prepend=-1))
+                followed = followed[first]
+                shared = (context[first] << PARTS) | np.bitwise_or.reduceat(held[order], first)
+                order = np.lexsort((followed, shared))
+                yield pa.RecordBatch.from_pydict({"word_before": pa.array(followed[order]),
+                                                  "context_parts": pa.array(shared[order])})
 
     return follow
 
 
-def backoff_counts(docs: DataFrame) -> DataFrame:
-    """In how many documents (``n``) each ``word`` occurs."""
-    return (docs.select("text").mapInArrow(_document_frequencies, "word long, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
+def _unpacked() -> dict[str, Column]:
+    """Columns of the rows that ``_followed_grams`` makes."""
+    return {"context": F.shiftright("context_parts", PARTS),
+            "word": F.shiftright("word_before", BEFORE_BITS + 1),
+            "before": F.col("word_before").bitwiseAND(F.lit((1 << (BEFORE_BITS + 1)) - 1)).cast("int"),
+            "parts": F.col("context_parts").bitwiseAND(F.lit((1 << PARTS) - 1)).cast("int")}
+
+
+def backoff_counts(docs: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells in how many documents each of some sorted words occurs.
+
+    The words end with ``NONE``, which gets the sum for all other words.
+    """
+    def count(words: np.ndarray) -> np.ndarray:
+        def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [np.unique(word_hashes(text.as_py())) for text in batch.column("text")]
+                at = _positions(words, np.concatenate([np.empty(0, np.int64), *found]))
+                counts = np.bincount(at, minlength=len(words))
+                at = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_pydict({"at": pa.array(at), "n": pa.array(counts[at])})
+
+        found = (docs.select("text").mapInArrow(occurrences, "at long, n long")
+                 .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
+        counts = np.zeros(len(words), np.int64)
+        counts[found.column("at").to_numpy()] = found.column("n").to_numpy()
+        return counts
+
+    return count
 
 
 def count_followed(rows: DataFrame, discount: int, contexts: np.ndarray | None = None) -> DataFrame:
@@ -150,9 +169,11 @@ def count_followed(rows: DataFrame, discount: int, contexts: np.ndarray | None =
     """
     masks = [~(1 << part) for part in range(PARTS)] + [-1]
     names = [f"n_{i}" for i in range(len(masks))]
+    gram = _unpacked()
     counts = (rows.select("label", "part", "text")
-              .mapInArrow(_followed_grams(contexts), "context long, word long, before int, parts int")
-              .repartition("context", "word")       # serves both of the next steps
+              .mapInArrow(_followed_grams(contexts), "word_before long, context_parts long")
+              .repartition(gram["context"], gram["word"])       # serves both of the next steps
+              .select(*(column.alias(name) for name, column in gram.items()))
               .groupBy("context", "word", "before").agg(F.bit_or("parts").alias("parts"))
               .groupBy("context", "word", F.shiftright("before", BEFORE_BITS).alias("label"))
               .agg(*(F.count_if(F.col("parts").bitwiseAND(F.lit(mask)) != 0).alias(name)
@@ -161,7 +182,7 @@ def count_followed(rows: DataFrame, discount: int, contexts: np.ndarray | None =
             .agg(*(F.sum(name).alias(name) for name in names)).checkpoint())
 
 
-def learn_models(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]:
+def learn_models(frequencies: Callable[[np.ndarray], np.ndarray], rows: DataFrame) -> list[ToxicityModel]:
     """Models without each ``part`` of the labelled ``rows`` in turn, and last the one from all.
 
     ``frequencies`` are the backoff counts of all documents.
@@ -182,14 +203,17 @@ def learn_models(frequencies: DataFrame, rows: DataFrame) -> list[ToxicityModel]
 
     weights = [by_class(weight(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)]
     kept = counts.where("word is not null").groupBy("context", "word").agg(*weights)
-    grams = frequencies.join(kept, "word").toArrow().to_pandas().sort_values(["context", "word"])
+    grams = kept.toArrow().to_pandas().sort_values(["context", "word"])
+    # only words in some gram are told apart: the whole vocabulary would have to be shuffled
+    words = np.append(np.unique(grams["word"].to_numpy(np.int64)), NONE)
+    occurring = frequencies(words)
+    grams["n"] = occurring[_positions(words, grams["word"].to_numpy())]
     after = counts.groupBy("context").agg(
         F.max(weight(names[-1])).alias("most"),
         *(by_class(F.col(n), label).alias(f"{n}_{label}") for n in names for label in (0, 1)),
         *(by_class(weight(n), label).alias(f"kept_{n}_{label}") for n in names for label in (0, 1)))
     totals = after.where("most > 0 or context = 0").toArrow().to_pandas().sort_values("context")
-    everywhere = frequencies.agg(F.sum("n")).first()[0] or 0
-    return [_model(grams, totals, name, max(everywhere, 1)) for name in names]
+    return [_model(grams, totals, name, max(occurring.sum(), 1)) for name in names]
 
 
 def _model(grams: pd.DataFrame, contexts: pd.DataFrame, name: str, everywhere: int) -> ToxicityModel:
