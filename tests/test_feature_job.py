@@ -40,6 +40,12 @@ def test_segment_features_match_plain_rules(spark, folder):
             assert a == pytest.approx(b, rel=1e-9, abs=1e-9), (key, i, a, b)
 
 
+def test_feeds_are_sorted_by_their_own_keys(spark, small_dir):
+    plan = features.segment_features_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line and "station_id#" in line]
+    assert sorts and not any("name#" in line or "feed#" in line for line in sorts)
+
+
 def test_one_hot_blocks_sum_to_one(spark, small_dir):
     for row in features.segment_features_job(spark, small_dir).collect():
         c = row.coefficients

@@ -126,6 +126,15 @@ def test_sliding_window_ends(spark, size, period, t, ends):
     assert got == ends
 
 
+@pytest.mark.parametrize("size,period", [(900, 300), (1000, 300), (200, 300), (300, 300)])
+def test_windows_by_end_are_the_sliding_windows(spark, size, period):
+    from roadcast.operators.windows import sliding_windows, windows_by_end
+    df = spark.createDataFrame([(t,) for t in (0, 299, 300, 650, 850, 899, 900, 1741516200, None)],
+                               "event_time bigint")
+    want = sorted((r.event_time, r.window_end) for r in sliding_windows(df, size, period).collect())
+    assert sorted((r.event_time, r.window) for r in windows_by_end(df, size, period).collect()) == want
+
+
 @pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Kolkata"])
 def test_reading_epoch_ignores_session_zone(spark, session_zone):
     texts = ["03/09/2025 02:30:00", "11/02/2025 01:30:00", "03/08/2025 23:59:59",
